@@ -40,7 +40,7 @@ class ReplicaStore:
     def _complete_versions(self, spark: SparkSession, table: str) -> list[int]:
         out = []
         for name in scratch.list_dirs(spark, self._dir(table)):
-            if name.startswith("b") and scratch.exists(spark, f"{self._dir(table)}/{name}/_SUCCESS"):
+            if name.startswith("b") and name[1:].isdigit() and scratch.exists(spark, f"{self._dir(table)}/{name}/_SUCCESS"):
                 out.append(int(name[1:]))
         return sorted(out)
 
@@ -72,7 +72,7 @@ class ReplicaStore:
         df.write.mode("overwrite").parquet(f"{self._dir(QUARANTINE)}/b{batch_id:012d}")
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
-        names = [n for n in scratch.list_dirs(spark, self._dir(QUARANTINE)) if n.startswith("b")]
+        names = [n for n in scratch.list_dirs(spark, self._dir(QUARANTINE)) if n.startswith("b") and n[1:].isdigit()]
         if not names:
             return None
         return spark.read.parquet(*[f"{self._dir(QUARANTINE)}/{n}" for n in names])
