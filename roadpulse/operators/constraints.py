@@ -144,3 +144,22 @@ def read_as_declared(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def all_specs() -> list[TableSpec]:
     return list(SPECS.values())
+
+
+# DuckDB statement of enum_violations over the vehicle profiles: the stored
+# value must be exactly one of the two declared ones, or null.
+ENUM_VIOLATIONS_SQL = """
+SELECT car_id, user_sex FROM uservehicle
+WHERE user_sex IS NOT NULL AND user_sex NOT IN ('남', '여')
+"""
+
+# DuckDB statement of duplicate_keys over all nine tables, keys folded as the
+# collation compares them (trailing spaces removed, lower-cased).
+DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, lower(rtrim({k}, ' ')) AS folded_key, count(*) AS row_count "
+    f"FROM {t} GROUP BY 2 HAVING count(*) > 1"
+    for t, k in [("uservehicle", "car_id"), ("driving_session", "session_id"),
+                 ("driving_session_info", "info_id"), ("vehicle_exterior_image", "image_id"),
+                 ("drowsy_drive", "drowsy_id"), ("arrears_info", "car_plate_number"),
+                 ("arrears_detection", "detection_id"), ("missing_person_info", "missing_id"),
+                 ("missing_person_detection", "detection_id")])

@@ -173,3 +173,27 @@ def rekey_trips(tables: dict[str, DataFrame], mapping: DataFrame) -> CascadeResu
         changed = rows if changed is None else changed.unionByName(rows)
     blocked_trips = trips.withColumn("_t", fold_key("session_id")).join(blocked, "_t").select("session_id", "reason")
     return CascadeResult(new_tables, changed, blocked_trips)
+
+
+# DuckDB statement of collated_matches for trips against vehicles: no exact
+# match, but a match once both sides are folded.
+COLLATED_ONLY_TRIP_MATCHES_SQL = """
+SELECT s.session_id, s.car_id, u.car_id AS matched_car_id
+FROM driving_session s JOIN uservehicle u ON lower(rtrim(s.car_id, ' ')) = lower(rtrim(u.car_id, ' '))
+WHERE s.car_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM uservehicle e WHERE e.car_id = s.car_id)
+"""
+
+# DuckDB statement of check_references over the eight references.
+DANGLING_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS child_table, c.{ck} AS child_pk, '{col}' AS column_name, c.{col} AS ref_value "
+    f"FROM {c} c WHERE c.{col} IS NOT NULL AND lower(rtrim(c.{col}, ' ')) NOT IN "
+    f"(SELECT lower(rtrim({pk}, ' ')) FROM {p} WHERE {pk} IS NOT NULL)"
+    for c, ck, col, p, pk in [
+        ("driving_session", "session_id", "car_id", "uservehicle", "car_id"),
+        ("driving_session_info", "info_id", "session_id", "driving_session", "session_id"),
+        ("vehicle_exterior_image", "image_id", "session_id", "driving_session", "session_id"),
+        ("drowsy_drive", "drowsy_id", "session_id", "driving_session", "session_id"),
+        ("arrears_detection", "detection_id", "image_id", "vehicle_exterior_image", "image_id"),
+        ("arrears_detection", "detection_id", "car_plate_number", "arrears_info", "car_plate_number"),
+        ("missing_person_detection", "detection_id", "image_id", "vehicle_exterior_image", "image_id"),
+        ("missing_person_detection", "detection_id", "missing_id", "missing_person_info", "missing_id")])

@@ -92,3 +92,13 @@ def unsent_rows(tables: dict[str, DataFrame]) -> DataFrame:
         tables[t].where(F.col(SPECS[t].cursor).isNull()).select(
             F.lit(t).alias("table_name"), F.col(SPECS[t].key).alias("pk"))
         for t in CHANGE_TRACKED])
+
+
+# DuckDB statement of unsent_rows(): rows of the change-tracked tables whose
+# cursor is null.
+UNSENT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {k} AS pk FROM {t} WHERE {c} IS NULL"
+    for t, k, c in [("uservehicle", "car_id", "updated_at"), ("driving_session", "session_id", "updated_at"),
+                    ("driving_session_info", "info_id", "dt"), ("drowsy_drive", "drowsy_id", "updated_at"),
+                    ("arrears_detection", "detection_id", "detected_time"),
+                    ("missing_person_detection", "detection_id", "detected_time")])
