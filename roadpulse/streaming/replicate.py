@@ -56,10 +56,13 @@ def _with_parent_flags(rows: DataFrame, spec: TableSpec, parents: dict[str, Data
     out = rows
     flags = []
     for i, ref in enumerate(spec.references):
+        if ref.parent not in parents:
+            raise ValueError(f"{spec.name}.{ref.column} refers to {ref.parent}, which is neither "
+                             "replicated in this stream nor given as a side table")
         keys = parent_keys(parents[ref.parent], SPECS[ref.parent]).withColumnRenamed("_pk", f"_p{i}")
         out = out.join(keys, fold_key(ref.column) == F.col(f"_p{i}"), "left")
-        flags.append(F.when(F.col(ref.column).isNotNull() & F.col(f"_p{i}").isNull(), F.lit(ref.column)))
         out = out.withColumn(f"_p{i}", F.col(f"_p{i}").isNotNull())
+        flags.append(F.when(F.col(ref.column).isNotNull() & ~F.col(f"_p{i}"), F.lit(ref.column)))
     out = out.withColumn("_missing", F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array())
     return out.drop(*[f"_p{i}" for i in range(len(spec.references))])
 
