@@ -75,7 +75,10 @@ def decode(messages: DataFrame, spec: TableSpec, payload: str = "payload") -> Da
         .select(
             *keep,
             F.json_object_keys(p).alias("_fields"),
-            F.from_json(p, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_RECORD}).alias("_m"),
+            # Parsed through a one-element explode: the optimizer cannot inline the
+            # parse into every later reference to a field, so each payload is parsed once.
+            F.explode(F.array(F.from_json(p, schema, {"mode": "PERMISSIVE",
+                                                      "columnNameOfCorruptRecord": BAD_RECORD}))).alias("_m"),
         )
     )
     return parsed.select(
