@@ -59,7 +59,13 @@ def _with_parent_flags(rows: DataFrame, spec: TableSpec, parents: dict[str, Data
         if ref.parent not in parents:
             raise ValueError(f"{spec.name}.{ref.column} refers to {ref.parent}, which is neither "
                              "replicated in this stream nor given as a side table")
-        keys = parent_keys(parents[ref.parent], SPECS[ref.parent]).withColumnRenamed("_pk", f"_p{i}")
+        # Only the parent keys this batch names: a semi-join against the batch's
+        # distinct references keeps both sides of the next join batch-sized, so
+        # the full parent key set is never shuffled per batch.
+        wanted = rows.select(fold_key(ref.column).alias("_want")).where(F.col("_want").isNotNull()).distinct()
+        keys = (parent_keys(parents[ref.parent], SPECS[ref.parent])
+                .join(wanted, F.col("_pk") == F.col("_want"), "left_semi")
+                .withColumnRenamed("_pk", f"_p{i}"))
         out = out.join(keys, fold_key(ref.column) == F.col(f"_p{i}"), "left")
         out = out.withColumn(f"_p{i}", F.col(f"_p{i}").isNotNull())
         flags.append(F.when(F.col(ref.column).isNotNull() & ~F.col(f"_p{i}"), F.lit(ref.column)))
