@@ -55,15 +55,23 @@ def reference_audit(tables: dict[str, DataFrame]) -> DataFrame:
         parent = tables[ref.parent]
         exact = parent.select(F.col(pspec.key).alias("_ek")).where("_ek is not null").distinct().withColumn("_e", F.lit(True))
         folded = parent_keys(parent, pspec).withColumn("_f", F.lit(True))
-        child = tables[cspec.name].select(F.col(ref.column).alias("_ref"))
+        # Count children per reference value first (partial aggregation before
+        # the shuffle), so a parent named by a third of all children is one row
+        # in the joins below.
+        child = tables[cspec.name].groupBy(F.col(ref.column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
         marked = (child.join(exact, F.col("_ref") == F.col("_ek"), "left")
                   .join(folded, fold_key("_ref") == F.col("_pk"), "left"))
+
+        def total(cond=None):
+            n = F.col("_n") if cond is None else F.when(cond, F.col("_n"))
+            return F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+
         part = marked.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-            F.count_if(F.col("_e").isNotNull()).alias("exact_matches"),
-            F.count_if(F.col("_e").isNull() & F.col("_f").isNotNull()).alias("folded_matches"),
-            F.count_if(F.col("_ref").isNotNull() & F.col("_e").isNull() & F.col("_f").isNull()).alias("orphans"),
+            total().alias("child_rows"),
+            total(F.col("_ref").isNull()).alias("null_refs"),
+            total(F.col("_e").isNotNull()).alias("exact_matches"),
+            total(F.col("_e").isNull() & F.col("_f").isNotNull()).alias("folded_matches"),
+            total(F.col("_ref").isNotNull() & F.col("_e").isNull() & F.col("_f").isNull()).alias("orphans"),
         ).select(F.lit(cspec.name).alias("child_table"), F.lit(ref.column).alias("column_name"),
                  F.lit(ref.parent).alias("parent_table"), "*")
         out = part if out is None else out.unionByName(part)
@@ -197,3 +205,24 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
         ("arrears_detection", "detection_id", "car_plate_number", "arrears_info", "car_plate_number"),
         ("missing_person_detection", "detection_id", "image_id", "vehicle_exterior_image", "image_id"),
         ("missing_person_detection", "detection_id", "missing_id", "missing_person_info", "missing_id")])
+
+# DuckDB statement of reference_audit: per reference, child rows split into
+# null references, exact matches, matches only after folding both sides, and
+# references matching nothing.
+REFERENCE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS column_name, '{p}' AS parent_table, count(*) AS child_rows, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS null_refs, "
+    f"count(*) FILTER (WHERE {col} IN (SELECT {k} FROM {p})) AS exact_matches, "
+    f"count(*) FILTER (WHERE {col} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL) "
+    f"AND lower(rtrim({col}, ' ')) IN (SELECT lower(rtrim({k}, ' ')) FROM {p})) AS folded_matches, "
+    f"count(*) FILTER (WHERE {col} IS NOT NULL AND lower(rtrim({col}, ' ')) NOT IN "
+    f"(SELECT lower(rtrim({k}, ' ')) FROM {p} WHERE {k} IS NOT NULL)) AS orphans FROM {c}"
+    for c, col, p, k in [
+        ("driving_session", "car_id", "uservehicle", "car_id"),
+        ("driving_session_info", "session_id", "driving_session", "session_id"),
+        ("vehicle_exterior_image", "session_id", "driving_session", "session_id"),
+        ("drowsy_drive", "session_id", "driving_session", "session_id"),
+        ("arrears_detection", "image_id", "vehicle_exterior_image", "image_id"),
+        ("arrears_detection", "car_plate_number", "arrears_info", "car_plate_number"),
+        ("missing_person_detection", "image_id", "vehicle_exterior_image", "image_id"),
+        ("missing_person_detection", "missing_id", "missing_person_info", "missing_id")])

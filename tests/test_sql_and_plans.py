@@ -24,6 +24,7 @@ CASES = [
     ("primary_key_check", C.DUPLICATE_KEYS_SQL),
     ("collated_key_match", R.COLLATED_ONLY_TRIP_MATCHES_SQL),
     ("foreign_key_check", R.DANGLING_REFERENCES_SQL),
+    ("referential_audit", R.REFERENCE_AUDIT_SQL),
     ("unsent_rows", X.UNSENT_ROWS_SQL),
     ("pending_images", E.PENDING_FRAMES_SQL),
     ("newest_pending_images", E.NEWEST_PENDING_FRAMES_SQL),
@@ -33,6 +34,7 @@ CASES = [
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
     "collated_key_match": jobs.collated_key_match, "foreign_key_check": jobs.foreign_key_check,
+    "referential_audit": jobs.referential_audit,
     "unsent_rows": jobs.unsent_rows, "pending_images": jobs.pending_images,
     "newest_pending_images": jobs.newest_pending_images, "image_queue_summary": jobs.image_queue_summary,
     "registry_stale_keys": jobs.registry_stale_keys,
