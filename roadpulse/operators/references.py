@@ -28,8 +28,13 @@ def split_references(child: DataFrame, ref: Reference, parent: DataFrame) -> tup
     keys = parent_keys(parent, pspec)
     c = F.col(ref.column)
     with_k = child.withColumn("_rk", fold_key(c))
-    orphans = with_k.where(c.isNotNull()).join(keys, F.col("_rk") == F.col("_pk"), "left_anti").drop("_rk")
-    valid = with_k.join(keys, F.col("_rk") == F.col("_pk"), "left_semi").drop("_rk").unionByName(child.where(c.isNull()))
+    # Dangling values first: distinct references (aggregated before the
+    # shuffle) that name no parent.  Child rows are then filtered against
+    # this set, so a hot reference never lands whole in one join task.
+    dangling = (with_k.where(c.isNotNull()).select("_rk").distinct()
+                .join(keys, F.col("_rk") == F.col("_pk"), "left_anti"))
+    orphans = with_k.join(dangling, "_rk", "left_semi").drop("_rk")
+    valid = with_k.join(dangling, "_rk", "left_anti").drop("_rk")
     return valid, orphans
 
 
