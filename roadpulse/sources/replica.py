@@ -1,15 +1,23 @@
-"""Versioned replica tables on shared storage.
-
-Each replicated table lives under ``root/<table>/``: the initial table in
-``base`` and one complete version per applied stream batch in
-``b<batch id>``.  A batch reads the newest version written by an *earlier*
-batch and writes its own, so replaying a batch after a crash (written but
-not yet committed to the stream checkpoint) recomputes the same version and
-overwrites it: writes are idempotent.  Quarantined messages are written per
-batch the same way.
-
-This is the offline sink.  A file version rewrites a whole table, so large
-replicas belong on the JDBC sink (:mod:`roadpulse.sources.jdbc`), which
+"""Replica tables on shared storage.
+
+Each replicated table lives under ``root/<table>/live``, partitioned by a
+hash bucket of its folded key (``replica_bucket``).  A stream batch reads
+only the buckets its keys fall in, computes their new content, stages it
+under ``root/<table>/staging/b<batch id>`` and then replaces exactly those
+buckets with a dynamic partition overwrite.  The cost of a batch therefore
+grows with the buckets it touches, not with the table.
+
+Replaying a batch after a crash is safe: the upsert that produces a bucket
+skips changes at or below the position a row already holds, so a bucket that
+was already replaced is recomputed unchanged and one that was not is
+replaced now.
+
+Side tables of the stream (messages waiting for a parent, quarantined
+messages; names starting with ``_``) are small and kept as complete
+versions per batch: ``base`` and ``b<batch id>``.  A batch reads the newest
+version written by an *earlier* batch and writes its own.
+
+This is the offline sink; the JDBC sink (:mod:`roadpulse.sources.jdbc`)
 stages a batch and merges it in the database.
 """
 
@@ -17,25 +25,58 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roadpulse.catalog import SPECS
+from roadpulse.functions.keys import fold_key
 from roadpulse.sources import scratch
 
 QUARANTINE = "_quarantine"
 ORPHANS = "_orphans"
+BUCKET = "replica_bucket"
+DEFAULT_BUCKETS = 64
 
 
 @dataclass
 class ReplicaStore:
     root: str
     keep_versions: int = 2
+    buckets: int = DEFAULT_BUCKETS
     _written: dict[str, list[str]] = field(default_factory=dict)
 
     def _dir(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    @staticmethod
+    def _bucketed(table: str) -> bool:
+        return not table.startswith("_")
+
+    def _live(self, table: str) -> str:
+        return f"{self._dir(table)}/live"
+
+    def bucket_of(self, key: Column | str) -> Column:
+        """The bucket of a key: a hash of its folded form, so keys the
+        collation treats as equal share a bucket."""
+        return F.pmod(F.xxhash64(fold_key(key)), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame, table: str) -> list[int]:
+        """Buckets holding the keys of ``rows`` (at most ``buckets`` values)."""
+        b = rows.select(self.bucket_of(SPECS[table].key).alias("_b")).distinct()
+        return sorted(int(r["_b"]) for r in b.collect())
+
+    def _live_schema(self, table: str) -> T.StructType:
+        s = SPECS[table]
+        return T.StructType(s.schema.fields + [T.StructField("_seq", T.LongType(), True),
+                                               T.StructField(BUCKET, T.IntegerType(), True)])
+
     def write_base(self, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self._dir(table)}/base")
+        if self._bucketed(table):
+            (df.withColumn(BUCKET, self.bucket_of(SPECS[table].key))
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(self._live(table)))
+        else:
+            df.write.mode("overwrite").parquet(f"{self._dir(table)}/base")
 
     def _complete_versions(self, spark: SparkSession, table: str) -> list[int]:
         out = []
@@ -45,11 +86,20 @@ class ReplicaStore:
         return sorted(out)
 
     def has(self, spark: SparkSession, table: str) -> bool:
+        if self._bucketed(table):
+            return scratch.exists(spark, f"{self._live(table)}/_SUCCESS")
         return scratch.exists(spark, f"{self._dir(table)}/base/_SUCCESS") or bool(self._complete_versions(spark, table))
 
-    def read(self, spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
-        """The newest complete version (written by a batch before
-        ``before_batch`` when given), else the initial table."""
+    def read(self, spark: SparkSession, table: str, before_batch: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """A replica table (optionally only some buckets, pruned at the scan),
+        or for a side table the newest complete version written by a batch
+        before ``before_batch`` when given, else its initial version."""
+        if self._bucketed(table):
+            df = spark.read.schema(self._live_schema(table)).parquet(self._live(table))
+            if buckets is not None:
+                df = df.where(F.col(BUCKET).isin(buckets))
+            return df.drop(BUCKET)
         versions = self._complete_versions(spark, table)
         if before_batch is not None:
             versions = [v for v in versions if v < before_batch]
@@ -57,14 +107,27 @@ class ReplicaStore:
             return spark.read.parquet(f"{self._dir(table)}/b{versions[-1]:012d}")
         return spark.read.parquet(f"{self._dir(table)}/base")
 
-    def write_version(self, table: str, batch_id: int, df: DataFrame) -> None:
+    def write_version(self, table: str, batch_id: int, df: DataFrame, buckets: list[int] | None = None) -> None:
+        """Replace the given buckets of a replica table with ``df`` (rows of
+        exactly those buckets), or write a side table's version."""
+        spark = df.sparkSession
+        if self._bucketed(table):
+            if not buckets:
+                return
+            staging = f"{self._dir(table)}/staging/b{batch_id:012d}"
+            (df.withColumn(BUCKET, self.bucket_of(SPECS[table].key))
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(staging))
+            (spark.read.schema(self._live_schema(table)).parquet(staging)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self._live(table)))
+            scratch.remove_own(spark, staging)
+            return
         path = f"{self._dir(table)}/b{batch_id:012d}"
         df.write.mode("overwrite").parquet(path)
         mine = self._written.setdefault(table, [])
         if path not in mine:
             mine.append(path)
         # Drop versions this store wrote earlier in the same run, keeping the newest few.
-        spark = df.sparkSession
         while len(mine) > self.keep_versions:
             scratch.remove_own(spark, mine.pop(0))
 

@@ -11,7 +11,8 @@ to the replicas table by table, parents first:
 5. optionally check parent references against the parent replicas (frames
    come from a side table); a child whose parent is missing waits in a
    durable orphan table and is retried in every later batch;
-6. upsert into the newest replica version and write the next version.
+6. upsert into the replica buckets the batch's keys fall in and replace
+   only those buckets.
 
 Replica rows remember the ``seq`` that wrote them, so a replayed batch or a
 stale message changes nothing, and the final tables do not depend on where
@@ -117,24 +118,26 @@ class Replicator:
                     continue
                 clean, bad = prepare(log, s)
                 quarantined.append(bad)
-                base = self.store.read(spark, t, before_batch=batch_id)
                 if waiting is not None:
                     winners = latest_per_key(clean.unionByName(waiting), s.key, "seq")
                     flagged = _with_parent_flags(winners, s, self._parents(spark, current)).persist()
                     ok = flagged.where(F.size("_missing") == 0).drop("_missing")
-                    new = upsert(base, ok, s)
-                    self.store.write_version(t, batch_id, new)
-                    new = self.store.read(spark, t)
-                    applied = new.where(F.col(SEQ).isNotNull()).groupBy(fold_key(s.key).alias("_k")).agg(F.max(SEQ).alias("_a"))
+                    touched = self.store.touched(flagged, t)
+                    base = self.store.read(spark, t, buckets=touched)
+                    self.store.write_version(t, batch_id, upsert(base, ok, s), buckets=touched)
+                    after = self.store.read(spark, t, buckets=touched)
+                    applied = after.where(F.col(SEQ).isNotNull()).groupBy(fold_key(s.key).alias("_k")).agg(F.max(SEQ).alias("_a"))
                     still = (flagged.where(F.size("_missing") > 0).withColumn("_k", fold_key(s.key))
                              .join(applied, "_k", "left").where(F.col("_a").isNull() | (F.col("seq") > F.col("_a"))))
                     self.store.write_version(f"{ORPHANS}_{t}", batch_id, still.select(*s.names, "seq"))
                     flagged.unpersist()
                 else:
-                    new = upsert(base, clean, s)
-                    self.store.write_version(t, batch_id, new)
-                    new = self.store.read(spark, t)
-                current[t] = new.select(*s.names)
+                    clean = clean.persist()
+                    touched = self.store.touched(clean, t)
+                    base = self.store.read(spark, t, buckets=touched)
+                    self.store.write_version(t, batch_id, upsert(base, clean, s), buckets=touched)
+                    clean.unpersist()
+                current[t] = self.store.read(spark, t).select(*s.names)
             if quarantined:
                 q = quarantined[0]
                 for x in quarantined[1:]:
