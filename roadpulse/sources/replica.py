@@ -66,6 +66,11 @@ class ReplicaStore:
         b = rows.select(self.bucket_of(SPECS[table].key).alias("_b")).distinct()
         return sorted(int(r["_b"]) for r in b.collect())
 
+    def _by_bucket(self, df: DataFrame, table: str) -> DataFrame:
+        """Rows tagged with their bucket and gathered so that one task writes
+        each bucket: one file per bucket instead of one per task and bucket."""
+        return df.withColumn(BUCKET, self.bucket_of(SPECS[table].key)).repartition(BUCKET)
+
     def _live_schema(self, table: str) -> T.StructType:
         s = SPECS[table]
         return T.StructType(s.schema.fields + [T.StructField("_seq", T.LongType(), True),
@@ -73,8 +78,7 @@ class ReplicaStore:
 
     def write_base(self, table: str, df: DataFrame) -> None:
         if self._bucketed(table):
-            (df.withColumn(BUCKET, self.bucket_of(SPECS[table].key))
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(self._live(table)))
+            self._by_bucket(df, table).write.mode("overwrite").partitionBy(BUCKET).parquet(self._live(table))
         else:
             df.write.mode("overwrite").parquet(f"{self._dir(table)}/base")
 
@@ -115,8 +119,7 @@ class ReplicaStore:
             if not buckets:
                 return
             staging = f"{self._dir(table)}/staging/b{batch_id:012d}"
-            (df.withColumn(BUCKET, self.bucket_of(SPECS[table].key))
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(staging))
+            self._by_bucket(df, table).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
             (spark.read.schema(self._live_schema(table)).parquet(staging)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self._live(table)))
