@@ -163,3 +163,51 @@ DUPLICATE_KEYS_SQL = " UNION ALL ".join(
                  ("drowsy_drive", "drowsy_id"), ("arrears_info", "car_plate_number"),
                  ("arrears_detection", "detection_id"), ("missing_person_info", "missing_id"),
                  ("missing_person_detection", "detection_id")])
+
+# Messages as the checks see them: one per seq, payload a JSON object.
+_MESSAGES_SQL = ("(SELECT DISTINCT seq, topic, payload FROM topic_messages "
+                 "WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')")
+
+# DuckDB statement of the not-null check: each table's key and mandatory
+# parent references, and notice_count, missing or explicitly null.
+NOT_NULL_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT seq, topic, '{c}' AS column_name FROM {_MESSAGES_SQL} "
+    f"WHERE topic = '{t}' AND "
+    + (f"json_type(payload, '$.{c}') NOT IN ('BIGINT', 'UBIGINT')" if c == "notice_count"
+       else f"json_extract_string(payload, '$.{c}') IS NULL")
+    + f" OR topic = '{t}' AND json_type(payload, '$.{c}') IS NULL"
+    for t, c in [("uservehicle", "car_id"), ("driving_session", "session_id"),
+                 ("driving_session_info", "info_id"), ("drowsy_drive", "drowsy_id"),
+                 ("drowsy_drive", "session_id"), ("arrears_info", "car_plate_number"),
+                 ("arrears_info", "notice_count"), ("arrears_detection", "detection_id"),
+                 ("arrears_detection", "image_id"), ("arrears_detection", "car_plate_number"),
+                 ("missing_person_info", "missing_id"), ("missing_person_detection", "detection_id"),
+                 ("missing_person_detection", "image_id"), ("missing_person_detection", "missing_id")])
+
+# Integer columns of each topic with the range their declared type holds:
+# tinyint -128..127, unsigned tinyint 0..255, int -2147483648..2147483647.
+_TINY, _UTINY, _INT = (-128, 127), (0, 255), (-2147483648, 2147483647)
+_INTEGER_RANGES = (
+    [("uservehicle", c, _INT) for c in ("age", "user_car_year", "user_car_weight", "user_car_displace")]
+    + [("driving_session_info", c, _TINY) for c in (
+        "voltage", "d_door", "p_door", "rd_door", "rp_door", "t_door", "engine_status",
+        "r_engine_status", "stt_alert", "el_status", "detect_shock", "remain_remote",
+        "autodoor_use", "silence_mode", "low_voltage_alert", "low_voltage_engine",
+        "temperature", "app_travel")]
+    + [("driving_session_info", c, _INT) for c in ("app_rapid_acc", "app_rapid_deacc", "Hour")]
+    + [("drowsy_drive", c, _INT) for c in ("duration_sec", "gaze_closure", "head_drop",
+                                           "yawn_flag", "abnormal_flag")]
+    + [("arrears_info", "total_arrears_amount", _INT), ("arrears_info", "notice_sent", _TINY),
+       ("arrears_info", "notice_count", _UTINY), ("arrears_detection", "detection_success", _TINY),
+       ("missing_person_info", "missing_age", _INT),
+       ("missing_person_detection", "detection_success", _TINY)])
+
+# DuckDB statement of the range check: integer values as sent, outside
+# their column's range.
+RANGE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT seq, topic, '{c}' AS column_name, v AS value FROM ("
+    f"SELECT seq, topic, CAST(json_extract_string(payload, '$.{c}') AS BIGINT) AS v "
+    f"FROM {_MESSAGES_SQL} WHERE topic = '{t}' "
+    f"AND json_type(payload, '$.{c}') IN ('BIGINT', 'UBIGINT')) "
+    f"WHERE v NOT BETWEEN {lo} AND {hi}"
+    for t, c, (lo, hi) in _INTEGER_RANGES)

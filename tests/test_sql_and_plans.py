@@ -30,6 +30,8 @@ CASES = [
     ("newest_pending_images", E.NEWEST_PENDING_FRAMES_SQL),
     ("image_queue_summary", E.QUEUE_SUMMARY_SQL),
     ("registry_stale_keys", P.STALE_REGISTRY_KEYS_SQL),
+    ("not_null_check", C.NOT_NULL_VIOLATIONS_SQL),
+    ("range_check", C.RANGE_VIOLATIONS_SQL),
 ]
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
@@ -38,6 +40,7 @@ JOBS = {
     "unsent_rows": jobs.unsent_rows, "pending_images": jobs.pending_images,
     "newest_pending_images": jobs.newest_pending_images, "image_queue_summary": jobs.image_queue_summary,
     "registry_stale_keys": jobs.registry_stale_keys,
+    "not_null_check": jobs.not_null_check, "range_check": jobs.range_check,
 }
 
 
@@ -69,6 +72,17 @@ def test_query_matches_its_sql_on_odd_rows(spark, name, sql):
     assert _bag(JOBS[name](spark, base).collect()) == _bag(_duck(base, sql))
 
 
+@pytest.mark.parametrize("name,sql", [("not_null_check", C.NOT_NULL_VIOLATIONS_SQL),
+                                      ("range_check", C.RANGE_VIOLATIONS_SQL)])
+def test_message_checks_match_their_sql_where_nulls_occur(spark, name, sql):
+    """The smaller scales carry no null mandatory field; sf0.1 does."""
+    from tests.conftest import data_root
+    base = os.path.join(data_root(), "sf0.1")
+    expected = _bag(_duck(base, sql))
+    assert expected
+    assert _bag(JOBS[name](spark, base).collect()) == expected
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
