@@ -211,3 +211,29 @@ RANGE_VIOLATIONS_SQL = " UNION ALL ".join(
     f"AND json_type(payload, '$.{c}') IN ('BIGINT', 'UBIGINT')) "
     f"WHERE v NOT BETWEEN {lo} AND {hi}"
     for t, c, (lo, hi) in _INTEGER_RANGES)
+
+# Declared character widths of each topic's string columns; columns the
+# schema gives no width hold 255 characters.
+_STRING_WIDTHS = (
+    [("uservehicle", c, 255) for c in ("car_id", "user_sex", "user_location", "user_car_class",
+                                       "user_car_brand", "user_car_model", "user_car_efficiency")]
+    + [("driving_session", "session_id", 255), ("driving_session", "car_id", 255),
+       ("driving_session_info", "info_id", 36), ("driving_session_info", "session_id", 255),
+       ("driving_session_info", "app_weather_status", 255), ("driving_session_info", "roadname", 50),
+       ("drowsy_drive", "drowsy_id", 64), ("drowsy_drive", "session_id", 255),
+       ("arrears_info", "car_plate_number", 20), ("arrears_info", "arrears_user_id", 64),
+       ("arrears_info", "arrears_period", 50),
+       ("arrears_detection", "detection_id", 64), ("arrears_detection", "image_id", 64),
+       ("arrears_detection", "car_plate_number", 20),
+       ("missing_person_info", "missing_id", 64), ("missing_person_info", "missing_name", 100),
+       ("missing_person_info", "missing_identity", 255), ("missing_person_info", "missing_location", 50),
+       ("missing_person_detection", "detection_id", 64), ("missing_person_detection", "image_id", 64),
+       ("missing_person_detection", "missing_id", 64)])
+
+# DuckDB statement of the length check: values longer, in characters, than
+# their column's width.
+LENGTH_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT seq, topic, '{c}' AS column_name, n AS char_length FROM ("
+    f"SELECT seq, topic, CAST(length(json_extract_string(payload, '$.{c}')) AS INTEGER) AS n "
+    f"FROM {_MESSAGES_SQL} WHERE topic = '{t}') WHERE n > {w}"
+    for t, c, w in _STRING_WIDTHS)

@@ -32,6 +32,7 @@ CASES = [
     ("registry_stale_keys", P.STALE_REGISTRY_KEYS_SQL),
     ("not_null_check", C.NOT_NULL_VIOLATIONS_SQL),
     ("range_check", C.RANGE_VIOLATIONS_SQL),
+    ("length_check", C.LENGTH_VIOLATIONS_SQL),
 ]
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
@@ -41,6 +42,7 @@ JOBS = {
     "newest_pending_images": jobs.newest_pending_images, "image_queue_summary": jobs.image_queue_summary,
     "registry_stale_keys": jobs.registry_stale_keys,
     "not_null_check": jobs.not_null_check, "range_check": jobs.range_check,
+    "length_check": jobs.length_check,
 }
 
 
@@ -73,7 +75,8 @@ def test_query_matches_its_sql_on_odd_rows(spark, name, sql):
 
 
 @pytest.mark.parametrize("name,sql", [("not_null_check", C.NOT_NULL_VIOLATIONS_SQL),
-                                      ("range_check", C.RANGE_VIOLATIONS_SQL)])
+                                      ("range_check", C.RANGE_VIOLATIONS_SQL),
+                                      ("length_check", C.LENGTH_VIOLATIONS_SQL)])
 def test_message_checks_match_their_sql_where_nulls_occur(spark, name, sql):
     """The smaller scales carry no null mandatory field; sf0.1 does."""
     from tests.conftest import data_root
