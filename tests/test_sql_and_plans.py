@@ -33,6 +33,7 @@ CASES = [
     ("not_null_check", C.NOT_NULL_VIOLATIONS_SQL),
     ("range_check", C.RANGE_VIOLATIONS_SQL),
     ("length_check", C.LENGTH_VIOLATIONS_SQL),
+    ("topic_health_report", P.TOPIC_HEALTH_SQL),
 ]
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
@@ -42,7 +43,7 @@ JOBS = {
     "newest_pending_images": jobs.newest_pending_images, "image_queue_summary": jobs.image_queue_summary,
     "registry_stale_keys": jobs.registry_stale_keys,
     "not_null_check": jobs.not_null_check, "range_check": jobs.range_check,
-    "length_check": jobs.length_check,
+    "length_check": jobs.length_check, "topic_health_report": jobs.topic_health_report,
 }
 
 
