@@ -35,6 +35,7 @@ CASES = [
     ("length_check", C.LENGTH_VIOLATIONS_SQL),
     ("topic_health_report", P.TOPIC_HEALTH_SQL),
     ("ocr_outcome_counts", E.OUTCOME_COUNTS_SQL),
+    ("ocr_route_status", E.ROUTE_STATUS_SQL),
 ]
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
@@ -45,7 +46,7 @@ JOBS = {
     "registry_stale_keys": jobs.registry_stale_keys,
     "not_null_check": jobs.not_null_check, "range_check": jobs.range_check,
     "length_check": jobs.length_check, "topic_health_report": jobs.topic_health_report,
-    "ocr_outcome_counts": jobs.ocr_outcome_counts,
+    "ocr_outcome_counts": jobs.ocr_outcome_counts, "ocr_route_status": jobs.ocr_route_status,
 }
 
 
