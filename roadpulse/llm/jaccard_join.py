@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.shared import partitions, written
+from roadpulse.llm.shared import partitions, small_side, written
 from roadpulse.llm.words import Words, mix, row_slices
 
 SHINGLE = 5
@@ -214,3 +214,15 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = 80)
               .select("set_id", F.coalesce("label", "node").alias("component_id")))
     return (sets.join(groups, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` without near copies: of each group the document
+    with the smallest id stays, and of rows that share id and text one.  Rows
+    without id stay."""
+    groups = written(similar_groups(documents).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "groups")
+    copies = small_side(written(groups.filter("doc_id <> component_id").select("doc_id"), "copies"))
+    twice = small_side(written(groups.filter("doc_id = component_id and n > 1").select("doc_id"), "repeated-ids"))
+    left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    return (left.join(twice, "doc_id", "left_anti")
+            .unionByName(left.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(documents.columns))
