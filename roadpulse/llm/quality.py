@@ -24,7 +24,7 @@ PRIOR = 4
 THRESHOLD = -0.1
 
 MIN_WORDS = 20
-REPEAT_WINDOW = 8
+REPEAT_WINDOW = 8  # a power of two
 MAX_REPEAT_PERCENT = 30
 
 TOKEN = r"[\p{L}\p{N}_]++|[^\p{L}\p{N}_\s]++"
@@ -47,17 +47,26 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(F.transform(F.array(placed), covered)[0])
 
 
+def with_following(hashes: str, distance: int) -> Column:
+    """Each hash combined with the one that stands `distance` places on."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + distance)))
+
+
 def with_counts(rows: DataFrame) -> DataFrame:
     """Adds the plain counts of each text and whether they rule it out."""
-    text, n = F.col("text"), F.size("words")
+    text = F.col("text")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    windows = F.when(n >= REPEAT_WINDOW, F.transform(
-        F.sequence(F.lit(0), n - REPEAT_WINDOW), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(REPEAT_WINDOW)]))).otherwise(F.array().cast("array<long>"))
-    return (rows.withColumn("words", once(words_of(text)))
-            .select("row", "text", n.cast("long").alias("n_words"),
-                    (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", ""))).cast("long").alias("word_chars"),
-                    (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-                    lines.alias("lines"), windows.alias("windows"))
+    rows = (rows.withColumn("words", once(words_of(text)))
+            .select("row", "text", F.size("words").alias("n_words"), F.char_length(F.array_join("words", "")).alias("word_chars"),
+                    once(F.transform("words", lambda w: F.xxhash64(w))).alias("hashes")))
+    reach = 1
+    while reach < REPEAT_WINDOW:  # hashes of two, four and eight words
+        rows = rows.withColumn("hashes", once(with_following("hashes", reach)))
+        reach *= 2
+    windows = F.slice("hashes", F.lit(1), F.greatest(F.col("n_words") - REPEAT_WINDOW + 1, F.lit(0)))
+    return (rows.select("row", "text", F.col("n_words").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
+                        (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+                        lines.alias("lines"), once(windows).alias("windows"))
             .select("row", "text", "n_words", "word_chars", "n_symbols",
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     once(repeated_words(F.col("windows")).cast("long")).alias("n_repeat_words"))
@@ -68,14 +77,10 @@ def with_counts(rows: DataFrame) -> DataFrame:
 def with_grams(rows: DataFrame) -> DataFrame:
     """Adds `grams`: the buckets of all tokens and neighbouring pairs.  Marks
     such as `$$$` are tokens of their own."""
-    mask = F.lit(BUCKETS - 1)
-
-    def bucket(*parts: Column) -> Column:
-        return F.xxhash64(*parts).bitwiseAND(mask).cast("int")
-
-    return (rows.withColumn("tokens", once(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))))
-            .withColumn("grams", F.concat(F.transform("tokens", lambda t: bucket(t)),
-                                          F.transform("tokens", lambda t, i: bucket(t, F.get("tokens", i + 1)))))
+    tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
+    return (rows.withColumn("tokens", once(tokens)).withColumn("tokens", once(F.transform("tokens", lambda t: F.xxhash64(t))))
+            .withColumn("grams", once(F.transform(F.concat("tokens", with_following("tokens", 1)),
+                                                  lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))))
             .drop("tokens"))
 
 
