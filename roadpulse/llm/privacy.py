@@ -79,25 +79,36 @@ def near(text: Column, span: Column) -> Column:
     return F.concat(F.reverse(F.slice(F.reverse(before), 1, REACH)), F.slice(after, 1, REACH))
 
 
+def bits_left(n_term: str) -> Column:
+    """What stays unknown of an identifier to one who knows a term: its
+    information less what the term gives away, which is -log2 p(c|t)."""
+    return -F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col(n_term)))
+
+
 def telling_terms(rows: DataFrame) -> DataFrame:
     """`text_hash` and `terms`: for every text the terms in it that give an
     identifier of the corpus away.  Texts without one are left out."""
-    seen = (rows.filter(F.size("found") > 0)
-            .select("text", F.xxhash64("text").alias("text_hash"), F.explode("found").alias("span"))
-            .select("text_hash", F.xxhash64("span.kind", digits(F.col("span.value")), F.when(F.col("span.kind") == "email", F.lower("span.value"))).alias("entity"),
-                    near(F.col("text"), F.col("span")).alias("near")))
+    def sight(span: Column) -> Column:
+        named = F.when(span["kind"] == "email", F.lower(span["value"])).otherwise(digits(span["value"]))
+        return F.struct(F.xxhash64(span["kind"], named).alias("entity"), near(F.col("text"), span).alias("near"))
+
+    seen = written(rows.filter(F.size("found") > 0).select(F.transform("found", sight).alias("sights")), "identifiers-seen")
+    # Texts that hold a term beside any identifier: no more than hold it at all.
+    beside_any = (seen.select(F.explode(F.array_distinct(F.flatten("sights.near"))).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("n_any")))
     # Copies of a text have one surrounding in common and count once.
-    beside = (seen.select("entity", F.xxhash64("near").alias("surrounding"), F.explode(F.array_distinct("near")).alias("term"))
+    beside = (seen.select(F.explode("sights").alias("sight"))
+              .select("sight.entity", F.xxhash64("sight.near").alias("surrounding"), F.explode(F.array_distinct("sight.near")).alias("term"))
               .groupBy("entity", "term", "surrounding").agg(F.count("*").alias("n"))
               .groupBy("entity", "term").agg(F.count("*").alias("surroundings"), F.sum("n").alias("n_both"))
               .filter(F.col("surroundings") >= MIN_SURROUNDINGS))
-    beside = written(beside, "terms-beside")
+    # A word as common as "the" stands beside many identifiers and tells none.
+    beside = written(beside.join(beside_any, "term").filter(bits_left("n_any") < BITS_LEFT), "terms-beside")
     terms = small_side(written(beside.select("term").distinct(), "candidate-terms"))
     holders = written(rows.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
                       .join(terms, "term").groupBy("text_hash", "term").agg(F.count("*").alias("n")), "term-holders")
     spread = holders.groupBy("term").agg(F.sum("n").alias("n_term"))
-    # Bits of the identifier that stay unknown: its information less what the term gives away.
-    telling = (beside.join(spread, "term").filter(-F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))) < BITS_LEFT)
+    telling = (beside.join(spread, "term").filter(bits_left("n_term") < BITS_LEFT)
                .select("term").distinct())
     return written(holders.join(telling, "term").groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")), "telling-terms")
 
