@@ -45,7 +45,7 @@ class StreamingBpe:
     """Encodes text with a tokenizer definition's own normalizer, splitting
     rule and merge list."""
 
-    def __init__(self, definition: str, room: int = 600_000):
+    def __init__(self, definition: str, room: int = 150_000):
         from tokenizers import Tokenizer
         parsed = json.loads(definition)
         model = parsed["model"]

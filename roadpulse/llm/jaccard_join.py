@@ -78,7 +78,7 @@ def posted(documents: DataFrame, size: int, fragments: int) -> DataFrame:
     fragment a shingle is known by 48 bits of its hash."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in row_slices(batch.column("text"), 16 << 20):
+            for _, texts in row_slices(batch.column("text")):
                 by_id = {set_id(s): s for s in shingle_sets(texts, size) if len(s)}
                 if not by_id:
                     continue

@@ -24,7 +24,7 @@ PRIOR = 4
 THRESHOLD = -0.1
 
 MIN_WORDS = 20
-REPEAT_WINDOW = 8  # a power of two
+REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 
 TOKEN = r"[\p{L}\p{N}_]++|[^\p{L}\p{N}_\s]++"
@@ -47,26 +47,24 @@ def repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(F.transform(F.array(placed), covered)[0])
 
 
-def with_following(hashes: str, distance: int) -> Column:
-    """Each hash combined with the one that stands `distance` places on."""
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + distance)))
+def with_following(hashes: str, *distances: int) -> Column:
+    """Each hash combined with those that stand so many places on."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in distances]))
 
 
 def with_counts(rows: DataFrame) -> DataFrame:
     """Adds the plain counts of each text and whether they rule it out."""
     text = F.col("text")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    rows = (rows.withColumn("words", once(words_of(text)))
+    rows = (rows.withColumn("words", words_of(text))
             .select("row", "text", F.size("words").alias("n_words"), F.char_length(F.array_join("words", "")).alias("word_chars"),
-                    once(F.transform("words", lambda w: F.xxhash64(w))).alias("hashes")))
-    reach = 1
-    while reach < REPEAT_WINDOW:  # hashes of two, four and eight words
-        rows = rows.withColumn("hashes", once(with_following("hashes", reach)))
-        reach *= 2
+                    F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")))
+    # Hashes of four words, then of two such runs.
+    rows = rows.withColumn("hashes", with_following("hashes", 1, 2, 3)).withColumn("hashes", with_following("hashes", 4))
     windows = F.slice("hashes", F.lit(1), F.greatest(F.col("n_words") - REPEAT_WINDOW + 1, F.lit(0)))
     return (rows.select("row", "text", F.col("n_words").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
                         (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-                        lines.alias("lines"), once(windows).alias("windows"))
+                        lines.alias("lines"), windows.alias("windows"))
             .select("row", "text", "n_words", "word_chars", "n_symbols",
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     once(repeated_words(F.col("windows")).cast("long")).alias("n_repeat_words"))
@@ -74,14 +72,16 @@ def with_counts(rows: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))))
 
 
+def bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+
+
 def with_grams(rows: DataFrame) -> DataFrame:
-    """Adds `grams`: the buckets of all tokens and neighbouring pairs.  Marks
-    such as `$$$` are tokens of their own."""
+    """Adds `grams`: hashes of all tokens and of neighbouring pairs.  Marks such
+    as `$$$` are tokens of their own."""
     tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
-    return (rows.withColumn("tokens", once(tokens)).withColumn("tokens", once(F.transform("tokens", lambda t: F.xxhash64(t))))
-            .withColumn("grams", once(F.transform(F.concat("tokens", with_following("tokens", 1)),
-                                                  lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))))
-            .drop("tokens"))
+    return (rows.withColumn("tokens", F.transform(tokens, lambda t: F.xxhash64(t)))
+            .withColumn("grams", F.concat("tokens", with_following("tokens", 1))).drop("tokens"))
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
@@ -91,7 +91,7 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     good = small_side(written(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct(), "trusted"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counts = (with_grams(texts.join(good.withColumn("good", F.lit(1)), "doc_id", "left"))
-              .select("good", F.explode_outer("grams").alias("bucket"))
+              .select("good", F.explode_outer("grams").alias("gram")).select("good", bucket(F.col("gram")).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("n_good")))
     every = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
     prior = PRIOR * BUCKETS
@@ -116,7 +116,7 @@ def judged(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     result; input columns of any name stay within `row`.
     """
     ratios = log_ratios(documents, trusted)
-    total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(ratios, g))
+    total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(ratios, bucket(g)))
     return (with_grams(with_counts(kept_whole(documents)))
             .withColumn("score", once(F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))

@@ -66,7 +66,7 @@ class CachedEncoder:
     SPACES = re.compile(r"\s |^ ")
     CUT = re.compile(r"(?<=\S)(?= )")
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], room: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], room: int = 150_000):
         self.encode, self.room = encode, room
         self.opening: dict[str, bytes] = {}
         self.inner: dict[str, bytes] = {}
@@ -83,7 +83,7 @@ class CachedEncoder:
         at = 0
         while at < len(texts):
             stop, chars = at, 0
-            while stop < len(texts) and (stop == at or chars + len(texts[stop]) <= 4_000_000):
+            while stop < len(texts) and (stop == at or chars + len(texts[stop]) <= 1_000_000):
                 chars += len(texts[stop])
                 stop += 1
             plain, cut = [], []

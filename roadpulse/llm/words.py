@@ -34,7 +34,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def row_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def row_slices(texts: pa.Array, max_bytes: int = 3 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of rows of at most `max_bytes` of text (a longer text comes alone),
     with the index of their first row; nulls become empty texts."""
     texts = texts.cast(pa.large_string()).fill_null("")
