@@ -53,8 +53,16 @@ def to_messages(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """Rows landed twice carry the same ``seq``; keep each message once."""
-    return log.dropDuplicates(["seq"])
+    """Rows landed twice carry the same position; keep each message once.  A
+    transport that numbers each ``partition`` of a topic by itself says so in
+    a column of that name."""
+    return log.dropDuplicates([c for c in ("topic", "partition", "seq") if c in log.columns])
+
+
+def one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it; the parser
+    itself stops at the value's end."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def decode(messages: DataFrame, spec: TableSpec, payload: str = "payload") -> DataFrame:
@@ -75,6 +83,7 @@ def decode(messages: DataFrame, spec: TableSpec, payload: str = "payload") -> Da
         .select(
             *keep,
             F.json_object_keys(p).alias("_fields"),
+            one_json_value(p).alias("_whole"),
             # Parsed through a one-element explode: the optimizer cannot inline the
             # parse into every later reference to a field, so each payload is parsed once.
             F.explode(F.array(F.from_json(p, schema, {"mode": "PERMISSIVE",
@@ -85,7 +94,7 @@ def decode(messages: DataFrame, spec: TableSpec, payload: str = "payload") -> Da
         *keep,
         *[F.col(f"_m.{n}").alias(n) for n in spec.names],
         "_fields",
-        (F.col("_fields").isNull() | F.col(f"_m.{BAD_RECORD}").isNotNull()).alias("_unparsable"),
+        (F.col("_fields").isNull() | ~F.col("_whole") | F.col(f"_m.{BAD_RECORD}").isNotNull()).alias("_unparsable"),
     )
 
 

@@ -1,4 +1,8 @@
-"""Timestamp helpers for zone-less (timestamp_ntz) values."""
+"""Timestamp helpers for zone-less (timestamp_ntz) values.
+
+``date_trunc`` would go through the session's zone, where an hour is missing
+when clocks change; subtracting an interval does not.
+"""
 
 from __future__ import annotations
 
@@ -27,9 +31,10 @@ def to_whole_seconds(col: Column | str) -> Column:
     Never rounds up: 00:00:59.999 becomes 00:00:59.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("second", c).cast("timestamp_ntz")
+    second = F.extract(F.lit("SECOND"), c)
+    return c - F.make_dt_interval(secs=second - F.floor(second))
 
 
 def minute_floor(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("minute", c).cast("timestamp_ntz")
+    return c - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), c))

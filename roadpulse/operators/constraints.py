@@ -27,10 +27,17 @@ def _detail(rule: str, column: str, char_length: Column | None = None, value: Co
     )
 
 
-def violation_details(spec: TableSpec, rules: tuple[str, ...] = ("not_null", "enum", "length", "range")) -> Column:
+ALL_RULES = ("not_null", "enum", "length", "range")
+#: What a copy of rows that a database already held has to keep to.
+KEY_ONLY = ("key",)
+
+
+def violation_details(spec: TableSpec, rules: tuple[str, ...] = ALL_RULES) -> Column:
     """Array of every violation of a decoded row: rule name, column, and the
     offending length or value.  Works on wide (undecoded-width) columns."""
     checks = []
+    if "key" in rules:
+        checks.append(F.when(F.col(spec.key).isNull(), _detail("not_null", spec.key)))
     if "not_null" in rules:
         for c in spec.all_mandatory:
             checks.append(F.when(F.col(c).isNull(), _detail("not_null", c)))
@@ -56,24 +63,16 @@ def range_violations(spec: TableSpec) -> Column:
     return violation_details(spec, ("range",))
 
 
-def violations(spec: TableSpec) -> Column:
+def violations(spec: TableSpec, rules: tuple[str, ...] = ALL_RULES) -> Column:
     """Sorted rule names (``not_null:<col>``, ``enum:<col>``, ``length:<col>``,
     ``range:<col>``) a decoded row breaks; empty when the row is clean."""
-    return F.array_sort(F.transform(violation_details(spec), lambda x: x["rule"]))
+    return F.array_sort(F.transform(violation_details(spec, rules), lambda x: x["rule"]))
 
 
 def with_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn("violations", violations(spec))
 
 
-def split_valid(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Clean rows (unchanged) and violating rows (with their violations)."""
-    marked = with_violations(rows, spec)
-    clean = marked.where(F.size("violations") == 0).drop("violations")
-    bad = marked.where(F.size("violations") > 0)
-    return clean, bad
-
-
 def violation_rows(rows: DataFrame, spec: TableSpec, rules: tuple[str, ...]) -> DataFrame:
     """One row per (message, violated column): seq, topic, column_name,
     char_length, value."""
@@ -142,10 +141,6 @@ def read_as_declared(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*out)
 
 
-def all_specs() -> list[TableSpec]:
-    return list(SPECS.values())
-
-
 # DuckDB statement of enum_violations over the vehicle profiles: the stored
 # value must be exactly one of the two declared ones, or null.
 ENUM_VIOLATIONS_SQL = """

@@ -44,6 +44,7 @@ def missed_ranges(last_end, logical_time, width: _dt.timedelta = ONE_MINUTE) ->
 def range_end_column(cursor: str, last_end, width: _dt.timedelta = ONE_MINUTE):
     """End of the ``width`` range (aligned at ``last_end``) holding the cursor."""
     secs = int(width.total_seconds())
-    offset = F.unix_seconds(F.col(cursor).cast("timestamp")) - F.unix_seconds(ts_literal(last_end).cast("timestamp"))
-    idx = F.floor(offset / F.lit(secs))
-    return (ts_literal(last_end) + F.make_dt_interval(secs=(idx + 1) * secs)).cast("timestamp_ntz")
+    # A difference of zone-less times, so no clock change can shift it.
+    passed = (F.col(cursor) - ts_literal(last_end)).cast("interval second").cast("decimal(18,6)")
+    idx = F.floor(passed / F.lit(secs))
+    return ts_literal(last_end) + F.make_dt_interval(secs=(idx + 1) * secs)

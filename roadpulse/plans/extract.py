@@ -72,6 +72,16 @@ def catch_up(tables: dict[str, DataFrame], last_end, logical_time,
     return _union(frames), hi
 
 
+def whole_period(tables: dict[str, DataFrame]) -> tuple[_dt.datetime, _dt.datetime]:
+    """The shortest range of whole seconds that holds every cursor of the
+    change-tracked tables."""
+    spans = _union([tables[t].agg(F.min(SPECS[t].cursor).alias("lo"), F.max(SPECS[t].cursor).alias("hi")) for t in CHANGE_TRACKED])
+    lo, hi = spans.agg(F.min("lo"), F.max("hi")).first()
+    if lo is None:
+        lo = hi = _dt.datetime(1970, 1, 1)
+    return lo.replace(microsecond=0), hi.replace(microsecond=0) + _dt.timedelta(seconds=1)
+
+
 def volume_by_minute(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and message characters per table and whole minute of cursor time,
     to size one-minute runs against their period.  Partial aggregation

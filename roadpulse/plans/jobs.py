@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.catalog import CHANGE_TRACKED, REGISTRIES, REPLICATED, SPECS
 from roadpulse.functions.keys import fold_key, full_collation_key
-from roadpulse.functions.messages import decode, decode_strict, narrow, row_json, MalformedMessageError
+from roadpulse.functions.messages import decode, decode_strict, narrow, row_json
 from roadpulse.functions.timestamps import to_whole_seconds, ts_literal
 from roadpulse.operators import constraints as C
 from roadpulse.operators import enrichment as E
@@ -30,13 +30,11 @@ from roadpulse.sources import scratch
 from roadpulse.sources.replica import ReplicaStore
 from roadpulse.sources.tables import read_parquet_table, read_tables, table_path
 from roadpulse.sources.topics import FileTopics, LandedLog
-from roadpulse.streaming.replicate import Replicator, StopAfterWrite, resolve_start_mark, run_stream
+from roadpulse.streaming.replicate import Replicator, resolve_start_mark, run_stream
 
 # Standard parameters of the jobs.
 WEEK_START = "2025-03-10 00:00:00"
 WEEK_END = "2025-03-17 00:00:00"
-PERIOD_START = "2025-03-01 00:00:00"
-PERIOD_END = "2025-03-30 00:00:00"
 LOGICAL_TIME = "2025-03-15 12:00:00.500"
 SLICE_WIDTH = _dt.timedelta(hours=1)
 CATCH_UP_LAST_END = "2025-03-15 00:00:00"
@@ -252,14 +250,10 @@ def json_encode_table(spark, base_dir):
 
 
 def json_decode_table(spark, base_dir):
-    """Typed rows of the missing-person topic; the job fails, returning no
-    rows, if any payload is malformed."""
+    """Typed rows of the missing-person topic; any malformed payload fails
+    the job."""
     s = SPECS["missing_person_info"]
-    try:
-        return decode_strict(_log(base_dir).read(spark, [s.name]), s)
-    except MalformedMessageError:
-        return spark.createDataFrame([], "seq bigint").select(
-            "seq", *[F.lit(None).cast(t).alias(n) for n, t in s.columns])
+    return decode_strict(_log(base_dir).read(spark, [s.name]), s)
 
 
 def extract_volume_by_minute(spark, base_dir):
@@ -269,15 +263,14 @@ def extract_volume_by_minute(spark, base_dir):
 # ---------------------------------------------------------------- replication
 
 def _replicate(spark, base_dir, tables, *, initial=None, check_parents=False, log=None,
-               stream=None, start_mark=None, label="replicate", stop_after_batch=None):
+               rules=C.ALL_RULES, label="replicate"):
     run = scratch.new_run_dir(spark, label)
     side = {"vehicle_exterior_image": _read(spark, base_dir, "vehicle_exterior_image")} if check_parents else None
-    rep = Replicator(ReplicaStore(f"{run}/replica"), tuple(tables), check_parents, side, start_mark)
+    rep = Replicator(ReplicaStore(f"{run}/replica"), tuple(tables), check_parents, side, rules=rules)
     if initial is None:
         initial = read_tables(spark, base_dir, list(tables))
     rep.initialize(initial)
-    source = stream if stream is not None else (log or _log(base_dir)).subscribe(spark, list(tables))
-    run_stream(source, rep, f"{run}/checkpoint", query_name=None, stop_after_batch=stop_after_batch)
+    run_stream((log or _log(base_dir)).subscribe(spark, list(tables)), rep, f"{run}/checkpoint")
     return rep
 
 
@@ -343,13 +336,12 @@ def stream_resume(spark, base_dir):
     run, topics = _staged(spark, base_dir, table, 25, "resume")
     rep = Replicator(ReplicaStore(f"{run}/replica"), (table,))
     rep.initialize(read_tables(spark, base_dir, [table]))
-    stream = lambda: topics.subscribe(spark, [table], max_files_per_trigger=1)
     try:
-        run_stream(stream(), rep, f"{run}/checkpoint", stop_after_batch=1)
+        run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1), rep, f"{run}/checkpoint", stop_after_batch=1)
     except Exception as exc:
         if "stopped after writing batch" not in str(exc):
             raise
-    run_stream(stream(), rep, f"{run}/checkpoint")
+    run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1000), rep, f"{run}/checkpoint")
     return rep.replica(spark, table)
 
 
@@ -364,7 +356,12 @@ def stream_batched_flush(spark, base_dir):
 
 
 def stream_late_rows(spark, base_dir):
-    return P.late_rows(_log(base_dir).read(spark))
+    """Keys whose last message carries an older cursor than an earlier one;
+    the topics are read as a stream and kept as they came."""
+    run = scratch.new_run_dir(spark, "late-rows")
+    (_log(base_dir).subscribe(spark).writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
+     .trigger(availableNow=True).start(f"{run}/messages").awaitTermination())
+    return P.late_rows(spark.read.parquet(f"{run}/messages"))
 
 
 def topic_source(spark, base_dir):
@@ -410,7 +407,7 @@ def telemetry_replica_after_range(spark, base_dir):
     topics = FileTopics(f"{run}/topics")
     topics.publish(X.extract(_read(spark, base_dir, t), t, WEEK_START, WEEK_END))
     empty = {t: _read(spark, base_dir, t).limit(0)}
-    rep = _replicate(spark, base_dir, [t], initial=empty, log=topics, label="telemetry-range-replica")
+    rep = _replicate(spark, base_dir, [t], initial=empty, log=topics, rules=C.KEY_ONLY, label="telemetry-range-replica")
     return rep.replica(spark, t)
 
 
@@ -418,9 +415,9 @@ def database_round_trip(spark, base_dir):
     run = scratch.new_run_dir(spark, "round-trip")
     tables = read_tables(spark, base_dir, REPLICATED)
     topics = FileTopics(f"{run}/topics")
-    topics.publish(X.extract_all(tables, PERIOD_START, PERIOD_END).unionByName(X.snapshot_all(tables)))
+    topics.publish(X.extract_all(tables, *X.whole_period(tables)).unionByName(X.snapshot_all(tables)))
     empty = {t: df.limit(0) for t, df in tables.items()}
-    rep = _replicate(spark, base_dir, REPLICATED, initial=empty, log=topics, label="round-trip-replica")
+    rep = _replicate(spark, base_dir, REPLICATED, initial=empty, log=topics, rules=C.KEY_ONLY, label="round-trip-replica")
     return _as_rows(rep.replicas(spark))
 
 

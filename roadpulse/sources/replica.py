@@ -1,21 +1,16 @@
 """Replica tables on shared storage.
 
-Each replicated table lives under ``root/<table>/live``, partitioned by a
-hash bucket of its folded key (``replica_bucket``).  A stream batch reads
-only the buckets its keys fall in, computes their new content, stages it
-under ``root/<table>/staging/b<batch id>`` and then replaces exactly those
-buckets with a dynamic partition overwrite.  The cost of a batch therefore
-grows with the buckets it touches, not with the table.
-
-Replaying a batch after a crash is safe: the upsert that produces a bucket
-skips changes at or below the position a row already holds, so a bucket that
-was already replaced is recomputed unchanged and one that was not is
-replaced now.
-
-Side tables of the stream (messages waiting for a parent, quarantined
-messages; names starting with ``_``) are small and kept as complete
-versions per batch: ``base`` and ``b<batch id>``.  A batch reads the newest
-version written by an *earlier* batch and writes its own.
+A replicated table is a base and the changes applied since, each in a folder
+of its own under ``root/<table>``: ``base-<batch>`` and ``changes-<batch>``.
+A batch writes its changes and nothing else, so its cost does not grow with
+the table, and it never touches data that readers use.  Folders count only
+once they are complete; a batch that is replayed after a stop writes its own
+folder again.  Reading takes the newest change of each key over the base.
+Every ``compact_every`` change folders, base and changes are written as a new
+base, which readers use from the moment it is complete.
+
+Messages that wait for a parent are kept as one complete version per batch;
+a batch reads the newest version of an *earlier* batch and writes its own.
 
 This is the offline sink; the JDBC sink (:mod:`roadpulse.sources.jdbc`)
 stages a batch and merges it in the database.
@@ -25,120 +20,91 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roadpulse.catalog import SPECS
-from roadpulse.functions.keys import fold_key
+from roadpulse.catalog import SPECS, TableSpec
+from roadpulse.operators.merge import SEQ, upsert
 from roadpulse.sources import scratch
 
-QUARANTINE = "_quarantine"
-ORPHANS = "_orphans"
-BUCKET = "replica_bucket"
-DEFAULT_BUCKETS = 64
+INITIAL = 0
+
+
+def replica_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType(spec.schema.fields + [T.StructField(SEQ, T.LongType(), True)])
 
 
 @dataclass
 class ReplicaStore:
     root: str
-    keep_versions: int = 2
-    buckets: int = DEFAULT_BUCKETS
+    compact_every: int = 50
+    #: Folders of this run that a newer base replaces, by table: those that
+    #: readers may still use, and those that none does any more.
+    _replaced: dict[str, list[str]] = field(default_factory=dict)
     _written: dict[str, list[str]] = field(default_factory=dict)
 
-    def _dir(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    @staticmethod
-    def _bucketed(table: str) -> bool:
-        return not table.startswith("_")
-
-    def _live(self, table: str) -> str:
-        return f"{self._dir(table)}/live"
+    def _path(self, table: str, kind: str, batch: int) -> str:
+        return f"{self.root.rstrip('/')}/{table}/{kind}-{batch:012d}"
 
-    def bucket_of(self, key: Column | str) -> Column:
-        """The bucket of a key: a hash of its folded form, so keys the
-        collation treats as equal share a bucket."""
-        return F.pmod(F.xxhash64(fold_key(key)), F.lit(self.buckets)).cast("int")
+    def _complete(self, spark: SparkSession, table: str, kind: str) -> list[int]:
+        """Batches whose folder of this kind is complete, in order."""
+        names = scratch.list_dirs(spark, f"{self.root.rstrip('/')}/{table}")
+        batches = [int(n.rpartition("-")[2]) for n in names if n.startswith(f"{kind}-")]
+        return [b for b in batches if scratch.exists(spark, f"{self._path(table, kind, b)}/_SUCCESS")]
 
-    def touched(self, rows: DataFrame, table: str) -> list[int]:
-        """Buckets holding the keys of ``rows`` (at most ``buckets`` values)."""
-        b = rows.select(self.bucket_of(SPECS[table].key).alias("_b")).distinct()
-        return sorted(int(r["_b"]) for r in b.collect())
-
-    def _by_bucket(self, df: DataFrame, table: str) -> DataFrame:
-        """Rows tagged with their bucket and gathered so that one task writes
-        each bucket: one file per bucket instead of one per task and bucket."""
-        return df.withColumn(BUCKET, self.bucket_of(SPECS[table].key)).repartition(BUCKET)
+    def _write(self, table: str, kind: str, batch: int, df: DataFrame) -> None:
+        path = self._path(table, kind, batch)
+        df.write.mode("overwrite").parquet(path)
+        self._written.setdefault(table, []).append(path)
 
-    def _live_schema(self, table: str) -> T.StructType:
-        s = SPECS[table]
-        return T.StructType(s.schema.fields + [T.StructField("_seq", T.LongType(), True),
-                                               T.StructField(BUCKET, T.IntegerType(), True)])
+    def _parts(self, spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame | None, int]:
+        """The base, the changes since, and in how many folders these are."""
+        base = self._complete(spark, table, "base")[-1]
+        changes = [self._path(table, "changes", b) for b in self._complete(spark, table, "changes") if b > base]
+        reader = spark.read.schema(replica_schema(SPECS[table]))
+        return reader.parquet(self._path(table, "base", base)), reader.parquet(*changes) if changes else None, len(changes)
 
     def write_base(self, table: str, df: DataFrame) -> None:
-        if self._bucketed(table):
-            self._by_bucket(df, table).write.mode("overwrite").partitionBy(BUCKET).parquet(self._live(table))
-        else:
-            df.write.mode("overwrite").parquet(f"{self._dir(table)}/base")
-
-    def _complete_versions(self, spark: SparkSession, table: str) -> list[int]:
-        out = []
-        for name in scratch.list_dirs(spark, self._dir(table)):
-            if name.startswith("b") and name[1:].isdigit() and scratch.exists(spark, f"{self._dir(table)}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def has(self, spark: SparkSession, table: str) -> bool:
-        if self._bucketed(table):
-            return scratch.exists(spark, f"{self._live(table)}/_SUCCESS")
-        return scratch.exists(spark, f"{self._dir(table)}/base/_SUCCESS") or bool(self._complete_versions(spark, table))
-
-    def read(self, spark: SparkSession, table: str, before_batch: int | None = None,
-             buckets: list[int] | None = None) -> DataFrame:
-        """A replica table (optionally only some buckets, pruned at the scan),
-        or for a side table the newest complete version written by a batch
-        before ``before_batch`` when given, else its initial version."""
-        if self._bucketed(table):
-            df = spark.read.schema(self._live_schema(table)).parquet(self._live(table))
-            if buckets is not None:
-                df = df.where(F.col(BUCKET).isin(buckets))
-            return df.drop(BUCKET)
-        versions = self._complete_versions(spark, table)
-        if before_batch is not None:
-            versions = [v for v in versions if v < before_batch]
-        if versions:
-            return spark.read.parquet(f"{self._dir(table)}/b{versions[-1]:012d}")
-        return spark.read.parquet(f"{self._dir(table)}/base")
-
-    def write_version(self, table: str, batch_id: int, df: DataFrame, buckets: list[int] | None = None) -> None:
-        """Replace the given buckets of a replica table with ``df`` (rows of
-        exactly those buckets), or write a side table's version."""
-        spark = df.sparkSession
-        if self._bucketed(table):
-            if not buckets:
-                return
-            staging = f"{self._dir(table)}/staging/b{batch_id:012d}"
-            self._by_bucket(df, table).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-            (spark.read.schema(self._live_schema(table)).parquet(staging)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self._live(table)))
-            scratch.remove_own(spark, staging)
-            return
-        path = f"{self._dir(table)}/b{batch_id:012d}"
-        df.write.mode("overwrite").parquet(path)
-        mine = self._written.setdefault(table, [])
-        if path not in mine:
-            mine.append(path)
-        # Drop versions this store wrote earlier in the same run, keeping the newest few.
-        while len(mine) > self.keep_versions:
-            scratch.remove_own(spark, mine.pop(0))
+        """Start a replica as the given rows (declared columns and ``_seq``)."""
+        self._write(table, "base", INITIAL, df)
+
+    def append(self, table: str, batch_id: int, changes: DataFrame) -> None:
+        """Keep one batch's changes (declared columns and ``seq``)."""
+        spark, number = changes.sparkSession, batch_id + 1
+        self._write(table, "changes", number, changes.select(*SPECS[table].names, changes["seq"].alias(SEQ)))
+        if self._parts(spark, table)[2] >= self.compact_every:
+            earlier = list(self._written[table])
+            self._write(table, "base", number, self.read(spark, table))
+            for path in self._replaced.get(table, []):
+                scratch.remove_own(spark, path)
+            self._replaced[table] = [p for p in earlier if p not in self._replaced.get(table, [])]
+            self._written[table] = self._written[table][len(earlier):]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The replica: declared columns and ``_seq``."""
+        base, changes, _ = self._parts(spark, table)
+        return base if changes is None else upsert(base, changes, SPECS[table], SEQ)
+
+    def keys(self, spark: SparkSession, table: str) -> DataFrame:
+        """The key column of the replica, with repeats: nothing is ever
+        deleted, so no change has to be matched with the row it replaces."""
+        base, changes, _ = self._parts(spark, table)
+        key = SPECS[table].key
+        return base.select(key) if changes is None else base.select(key).union(changes.select(key))
+
+    def write_waiting(self, table: str, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._path(table, "waiting", batch_id + 1))
+
+    def waiting(self, spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
+        """Messages without their parent after the newest batch, or after the
+        one before ``before_batch``."""
+        schema = T.StructType(SPECS[table].schema.fields + [T.StructField("seq", T.LongType(), True)])
+        batches = [b for b in self._complete(spark, table, "waiting") if before_batch is None or b <= before_batch]
+        return spark.read.schema(schema).parquet(self._path(table, "waiting", batches[-1])) if batches else spark.createDataFrame([], schema)
 
     def write_quarantine(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self._dir(QUARANTINE)}/b{batch_id:012d}")
+        df.write.mode("overwrite").parquet(self._path("_quarantine", "batch", batch_id))
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
-        names = [n for n in scratch.list_dirs(spark, self._dir(QUARANTINE)) if n.startswith("b") and n[1:].isdigit()]
-        if not names:
-            return None
-        return spark.read.parquet(*[f"{self._dir(QUARANTINE)}/{n}" for n in names])
+        batches = self._complete(spark, "_quarantine", "batch")
+        return spark.read.parquet(*[self._path("_quarantine", "batch", b) for b in batches]) if batches else None

@@ -18,11 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.  Only when the
-    session names none (local tests) is a fresh temporary folder set."""
+    session names none and runs on this machine alone is a fresh temporary
+    folder set; on a cluster every machine would write to its own disk."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="roadpulse-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -42,11 +45,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,6 +63,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)

@@ -36,14 +36,15 @@ def read_jdbc_table(spark: SparkSession, spec: TableSpec, url: str, properties:
     column's min and max, fetched by one small query.
     """
     props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", spec.name)
+    table = props.pop("dbtable", spec.name)
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
     reader = reader.option("preferTimestampNTZ", "true")
     for k, v in props.items():
         reader = reader.option(k, v)
     if split_column and num_splits and num_splits > 1:
         if bounds is None:
             b = (spark.read.format("jdbc").option("url", url)
-                 .option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {spec.name}")
+                 .option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}")
                  .option("preferTimestampNTZ", "true").options(**props).load().first())
             bounds = (b["LO"] if "LO" in b else b["lo"], b["HI"] if "HI" in b else b["hi"])
         lo, hi = bounds

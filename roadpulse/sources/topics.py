@@ -10,7 +10,8 @@ is the order replication applies.
 * :class:`LandedLog` reads an existing log file (such as a landed change
   stream) without copying it.
 * :class:`KafkaTopics` maps the same calls onto Spark's Kafka source and sink
-  (offset as ``seq``, message timestamp as ``published_at``).
+  (offset as ``seq``, message timestamp as ``published_at``); its offsets
+  count within a ``partition``, which is kept beside them.
 """
 
 from __future__ import annotations
@@ -89,14 +90,11 @@ class FileTopics:
 
 @dataclass
 class LandedLog:
-    """An existing message log file ``(seq, topic, published_at, payload)``."""
+    """An existing message log ``(seq, topic, published_at, payload)``, a Parquet
+    file or a folder of them."""
 
     path: str
 
-    def _split(self) -> tuple[str, str]:
-        folder, _, name = self.path.rstrip("/").rpartition("/")
-        return folder, name
-
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
         df = spark.read.parquet(self.path).select("seq", "topic", F.lit(None).cast("string").alias("key"),
                                                   "published_at", "payload")
@@ -104,9 +102,11 @@ class LandedLog:
 
     def subscribe(self, spark: SparkSession, topics: list[str] | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-        folder, name = self._split()
-        schema = spark.read.parquet(self.path).schema
-        r = spark.readStream.schema(schema).option("pathGlobFilter", name)
+        r, folder = spark.readStream.schema(spark.read.parquet(self.path).schema), self.path
+        if not scratch.is_dir(spark, self.path):
+            # A stream reads folders: take the file's own and leave out all else in it.
+            folder, _, name = self.path.rpartition("/")
+            r = r.option("pathGlobFilter", name)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         df = r.parquet(folder).select("seq", "topic", F.lit(None).cast("string").alias("key"),
@@ -140,7 +140,7 @@ class KafkaTopics:
         return messages
 
     def _shape(self, df: DataFrame) -> DataFrame:
-        return df.select(F.col("offset").alias("seq"), "topic", F.col("key").cast("string").alias("key"),
+        return df.select(F.col("offset").alias("seq"), "topic", "partition", F.col("key").cast("string").alias("key"),
                          F.col("timestamp").cast("timestamp_ntz").alias("published_at"),
                          F.col("value").cast("string").alias("payload"))
 

@@ -7,12 +7,11 @@ to the replicas table by table, parents first:
 2. set aside unparsable payloads and rows breaking a column rule
    (null key or mandatory column, enum, width, integer range);
 3. cut timestamps to whole seconds and narrow to the declared types;
-4. per folded key, keep the message with the highest ``seq``;
-5. optionally check parent references against the parent replicas (frames
-   come from a side table); a child whose parent is missing waits in a
-   durable orphan table and is retried in every later batch;
-6. upsert into the replica buckets the batch's keys fall in and replace
-   only those buckets.
+4. optionally check parent references against the parent replicas (frames
+   come from a side table); a version whose parent is missing waits in a
+   durable table and is retried in every later batch;
+5. append the newest accepted version of each folded key to the replica's
+   changes.
 
 Replica rows remember the ``seq`` that wrote them, so a replayed batch or a
 stale message changes nothing, and the final tables do not depend on where
@@ -29,21 +28,21 @@ from pyspark.sql import functions as F
 
 from roadpulse.catalog import REPLICATED, SPECS, TableSpec
 from roadpulse.functions.keys import fold_key
-from roadpulse.functions.messages import decode, narrow
-from roadpulse.operators.constraints import violations
-from roadpulse.operators.merge import SEQ, as_replica, latest_per_key, upsert
+from roadpulse.functions.messages import decode, distinct_messages, narrow
+from roadpulse.operators.constraints import ALL_RULES, violations
+from roadpulse.operators.merge import SEQ, as_replica, latest_per_key
 from roadpulse.operators.references import parent_keys
 from roadpulse.sources import scratch
-from roadpulse.sources.replica import ORPHANS, ReplicaStore
+from roadpulse.sources.replica import ReplicaStore
 
 QUARANTINE_COLUMNS = ["seq", "topic", "pk", "reason"]
 
 
-def prepare(log: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def prepare(log: DataFrame, spec: TableSpec, rules: tuple[str, ...] = ALL_RULES) -> tuple[DataFrame, DataFrame]:
     """Decoded, validated and narrowed rows of one topic (declared columns
     plus ``seq``), and the quarantined messages (seq, topic, pk, reason)."""
-    rows = decode(log.where(F.col("topic") == spec.name).dropDuplicates(["seq", "topic"]), spec)
-    marked = rows.withColumn("_v", F.when(F.col("_unparsable"), F.array(F.lit("unparsable"))).otherwise(violations(spec)))
+    rows = decode(distinct_messages(log.where(F.col("topic") == spec.name)), spec)
+    marked = rows.withColumn("_v", F.when(F.col("_unparsable"), F.array(F.lit("unparsable"))).otherwise(violations(spec, rules)))
     bad = marked.where(F.size("_v") > 0).select(
         "seq", F.lit(spec.name).alias("topic"), F.col(spec.key).cast("string").alias("pk"),
         F.array_join("_v", ",").alias("reason"))
@@ -74,30 +73,35 @@ def _with_parent_flags(rows: DataFrame, spec: TableSpec, parents: dict[str, Data
     return out.drop(*[f"_p{i}" for i in range(len(spec.references))])
 
 
+def newer_than(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """Those of ``rows`` that came after every one of ``applied`` (key, seq)
+    with their folded key."""
+    newest = applied.groupBy(fold_key(key).alias("_k")).agg(F.max("seq").alias("_applied"))
+    return (rows.withColumn("_k", fold_key(key)).join(newest, "_k", "left")
+            .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_k", "_applied"))
+
+
 @dataclass
 class Replicator:
-    """Applies message batches to a :class:`ReplicaStore`."""
+    """Applies message batches to a :class:`ReplicaStore`.  ``rules`` names
+    the column rules whose breach sets a row aside."""
 
     store: ReplicaStore
     tables: tuple[str, ...] = tuple(REPLICATED)
     check_parents: bool = False
     side_tables: dict[str, DataFrame] | None = None
     start_mark: int | None = None
+    rules: tuple[str, ...] = ALL_RULES
 
     def initialize(self, initial: dict[str, DataFrame]) -> None:
         """Start each replica as the given table (``_seq`` null)."""
         for t in self.tables:
-            s = SPECS[t]
-            self.store.write_base(t, as_replica(initial[t], s))
-            if self.check_parents and s.references:
-                empty = initial[t].limit(0).select(*s.names, F.lit(None).cast("bigint").alias("seq"))
-                self.store.write_base(f"{ORPHANS}_{t}", empty)
+            self.store.write_base(t, as_replica(initial[t], SPECS[t]))
 
-    def _parents(self, spark: SparkSession, current: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        out = dict(self.side_tables or {})
-        for t in self.tables:
-            out[t] = current.get(t) if t in current else self.store.read(spark, t).select(*SPECS[t].names)
-        return out
+    def _parents(self, spark: SparkSession, spec: TableSpec) -> dict[str, DataFrame]:
+        """The tables that ``spec`` refers to, by name; of replicas the keys."""
+        replicated = {r.parent for r in spec.references} & set(self.tables)
+        return {**(self.side_tables or {}), **{t: self.store.keys(spark, t) for t in replicated}}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -106,38 +110,23 @@ class Replicator:
         try:
             present = {r["topic"] for r in log.groupBy("topic").count().collect()}
             quarantined = []
-            current: dict[str, DataFrame] = {}
             for t in self.tables:
                 s = SPECS[t]
-                waiting = None
-                if self.check_parents and s.references:
-                    waiting = self.store.read(spark, f"{ORPHANS}_{t}", before_batch=batch_id)
-                    if t not in present and waiting.limit(1).count() == 0:
-                        continue
-                elif t not in present:
+                waits = self.check_parents and bool(s.references)
+                waiting = self.store.waiting(spark, t, before_batch=batch_id) if waits else None
+                if t not in present and (waiting is None or waiting.isEmpty()):
                     continue
-                clean, bad = prepare(log, s)
+                clean, bad = prepare(log, s, self.rules)
                 quarantined.append(bad)
-                if waiting is not None:
-                    winners = latest_per_key(clean.unionByName(waiting), s.key, "seq")
-                    flagged = _with_parent_flags(winners, s, self._parents(spark, current)).persist()
-                    ok = flagged.where(F.size("_missing") == 0).drop("_missing")
-                    touched = self.store.touched(flagged, t)
-                    base = self.store.read(spark, t, buckets=touched)
-                    self.store.write_version(t, batch_id, upsert(base, ok, s), buckets=touched)
-                    after = self.store.read(spark, t, buckets=touched)
-                    applied = after.where(F.col(SEQ).isNotNull()).groupBy(fold_key(s.key).alias("_k")).agg(F.max(SEQ).alias("_a"))
-                    still = (flagged.where(F.size("_missing") > 0).withColumn("_k", fold_key(s.key))
-                             .join(applied, "_k", "left").where(F.col("_a").isNull() | (F.col("seq") > F.col("_a"))))
-                    self.store.write_version(f"{ORPHANS}_{t}", batch_id, still.select(*s.names, "seq"))
+                if waits:
+                    # Every version is checked, so an older one applies while a newer one waits.
+                    flagged = _with_parent_flags(clean.unionByName(waiting), s, self._parents(spark, s)).persist()
+                    clean = flagged.where(F.size("_missing") == 0).drop("_missing")
+                    still = newer_than(flagged.where(F.size("_missing") > 0), clean, s.key)
+                    self.store.write_waiting(t, batch_id, still.select(*s.names, "seq"))
+                self.store.append(t, batch_id, latest_per_key(clean, s.key, "seq"))
+                if waits:
                     flagged.unpersist()
-                else:
-                    clean = clean.persist()
-                    touched = self.store.touched(clean, t)
-                    base = self.store.read(spark, t, buckets=touched)
-                    self.store.write_version(t, batch_id, upsert(base, clean, s), buckets=touched)
-                    clean.unpersist()
-                current[t] = self.store.read(spark, t).select(*s.names)
             if quarantined:
                 q = quarantined[0]
                 for x in quarantined[1:]:
@@ -153,16 +142,18 @@ class Replicator:
         return {t: self.replica(spark, t) for t in self.tables}
 
     def orphans(self, spark: SparkSession) -> DataFrame | None:
-        """Waiting child messages: table_name, seq, pk, parent_table, parent_key."""
+        """The newest message of each key that still waits for a parent:
+        table_name, seq, pk, parent_table, parent_key."""
         if not self.check_parents:
             return None
-        parents = self._parents(spark, {})
         out = None
         for t in self.tables:
             s = SPECS[t]
-            if not s.references or not self.store.has(spark, f"{ORPHANS}_{t}"):
+            if not s.references:
                 continue
-            waiting = self.store.read(spark, f"{ORPHANS}_{t}")
+            parents = self._parents(spark, s)
+            applied = self.store.read(spark, t).where(F.col(SEQ).isNotNull()).select(s.key, F.col(SEQ).alias("seq"))
+            waiting = newer_than(latest_per_key(self.store.waiting(spark, t), s.key, "seq"), applied, s.key)
             for ref in s.references:
                 keys = parent_keys(parents[ref.parent], SPECS[ref.parent])
                 miss = (waiting.where(F.col(ref.column).isNotNull())

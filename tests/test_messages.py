@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.catalog import SPECS
 from roadpulse.functions.messages import MalformedMessageError, decode, decode_strict, narrow, to_messages
+from roadpulse.functions.timestamps import minute_floor, to_whole_seconds
+from roadpulse.operators.slicing import range_end_column
 
 
 def _missing_person_rows(spark):
@@ -84,3 +86,21 @@ def test_narrow_cuts_to_whole_seconds(spark):
         "seq long, topic string, payload string")
     row = narrow(decode(log, s), s, whole_seconds=True).first()
     assert row.registered_at == dt.datetime(2025, 3, 1, 0, 0, 59)
+
+
+def test_text_after_the_object_makes_a_message_unparsable(spark):
+    # Made-up payload with text left over behind it.
+    log = spark.createDataFrame([(1, '{"car_id":"B"} x'), (2, '{"car_id":"B"} '), (3, '{"car_id":"B"},{}')], "seq long, payload string")
+    assert {r.seq: r._unparsable for r in decode(log, SPECS["uservehicle"]).collect()} == {1: True, 2: False, 3: True}
+
+
+def test_whole_seconds_and_minutes_ignore_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = (spark.createDataFrame([("2025-03-09 02:30:59.999",), (None,)], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+               .select(to_whole_seconds("t").cast("string").alias("s"), minute_floor("t").cast("string").alias("m"),
+                       range_end_column("t", "2025-03-09 01:00:00").cast("string").alias("e")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in row] == [("2025-03-09 02:30:59", "2025-03-09 02:30:00", "2025-03-09 02:31:00"), (None, None, None)]

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from roadpulse.catalog import SPECS
 from roadpulse.functions.messages import to_messages
 from roadpulse.operators.merge import merge
+from roadpulse.sources import scratch
 from roadpulse.sources.replica import ReplicaStore
-from roadpulse.sources.topics import FileTopics
+from roadpulse.sources.topics import FileTopics, LandedLog
 from roadpulse.streaming.replicate import Replicator, run_stream
 from tests.tables import make, make_all
 
@@ -94,3 +95,60 @@ def test_children_wait_for_parents_and_bad_rows_are_set_aside(spark):
     assert waiting == {("drowsy_drive", "D2", "ghost")}
     reasons = {r.reason for r in rep.store.quarantine(spark).collect()}
     assert reasons == {"unparsable", "not_null:session_id"}
+
+
+def _trips(spark, *rows):
+    return spark.createDataFrame([("driving_session", seq, f'{{"session_id":"{k}","car_id":"{car}"}}') for seq, k, car in rows],
+                                 "topic string, seq long, payload string")
+
+
+def _started(spark, **options):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rep = Replicator(ReplicaStore(f"{run}/replica", **options.pop("store", {})), ("driving_session",), **options)
+    rep.initialize({"driving_session": make(spark, "driving_session", [{"session_id": f"T{i}", "car_id": "old"} for i in range(20)])})
+    return rep
+
+
+def _state(spark, rep):
+    return {r.session_id: r.car_id for r in rep.replica(spark, "driving_session").collect()}
+
+
+def test_a_stop_while_a_batch_is_written_loses_nothing(spark):
+    rep = _started(spark, store={"compact_every": 2})
+    batches = [_trips(spark, (1, "T1", "a"), (2, "N1", "a")), _trips(spark, (3, "T2", "b")), _trips(spark, (4, "T1", "c"))]
+    expect = {f"T{i}": "old" for i in range(20)}
+    for number, (batch, new) in enumerate(zip(batches, [{"T1": "a", "N1": "a"}, {"T2": "b"}, {"T1": "c"}])):
+        # A half-written folder, as a stop leaves it, does not count.
+        batch.limit(0).select("seq").write.parquet(half := rep.store._path("driving_session", "changes", number + 1))
+        scratch.remove_own(spark, f"{half}/_SUCCESS")
+        assert _state(spark, rep) == expect
+        expect |= new
+        for _ in range(2):  # a stop before the commit replays the batch
+            rep.apply_batch(batch, number)
+            assert _state(spark, rep) == expect
+
+
+def test_batch_splits_do_not_matter_when_the_newest_version_waits(spark):
+    messages = [(1, "N1", "known"), (2, "N1", "ghost")]
+    got = []
+    for batches in ([messages], [messages[:1], messages[1:]]):
+        rep = _started(spark, check_parents=True, side_tables={"uservehicle": make(spark, "uservehicle", [{"car_id": "known"}])})
+        for number, rows in enumerate(batches):
+            rep.apply_batch(_trips(spark, *rows), number)
+        got.append((_state(spark, rep)["N1"], [(r.pk, r.seq, r.parent_key) for r in rep.orphans(spark).collect()]))
+    assert got == [("known", [("N1", 2, "ghost")])] * 2
+
+
+def test_a_log_in_a_folder_gives_the_same_replica_as_in_a_file(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = _trips(spark, (1, "T1", "a"), (2, "N1", "b")).withColumn("published_at", F.lit("2025-03-10").cast("timestamp_ntz"))
+    log.repartition(2).write.parquet(f"{run}/topic_messages.parquet")
+    rep = _started(spark)
+    run_stream(LandedLog(f"{run}/topic_messages.parquet").subscribe(spark, ["driving_session"]), rep, f"{run}/checkpoint")
+    assert {"T1": "a", "N1": "b"}.items() <= _state(spark, rep).items()
+
+
+def test_positions_count_within_a_partition(spark):
+    rep = _started(spark)
+    rep.apply_batch(_trips(spark, (1, "N1", "a"), (1, "N2", "b")).withColumn("partition", F.when(F.col("payload").contains("N1"), 0).otherwise(1)), 0)
+    assert {"N1": "a", "N2": "b"}.items() <= _state(spark, rep).items()
