@@ -8,7 +8,9 @@ cascade and restrict rules.  All key comparisons use the collation fold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +40,31 @@ def split_references(child: DataFrame, ref: Reference, parent: DataFrame) -> tup
     return valid, orphans
 
 
+def with_dangling(spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
+    """A child table's rows with ``dangling``: the references of each row
+    (column_name, ref_value as stored) that name no parent."""
+    out = tables[spec.name]
+    found = []
+    for i, ref in enumerate(spec.references):
+        named = out.select(fold_key(ref.column).alias(f"_d{i}")).where(F.col(f"_d{i}").isNotNull()).distinct()
+        missing = named.join(parent_keys(tables[ref.parent], SPECS[ref.parent]), F.col(f"_d{i}") == F.col("_pk"), "left_anti")
+        out = out.join(missing, fold_key(ref.column) == F.col(f"_d{i}"), "left")
+        found.append(F.when(F.col(f"_d{i}").isNotNull(), F.struct(F.lit(ref.column).alias("column_name"), F.col(ref.column).alias("ref_value"))))
+    return out.select(*spec.names, F.array_compact(F.array(*found)).alias("dangling"))
+
+
+def orphan_references(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per dangling reference of ``with_dangling`` rows: child_table,
+    child_pk, column_name, ref_value."""
+    return (rows.select(F.lit(spec.name).alias("child_table"), F.col(spec.key).alias("child_pk"), F.explode("dangling").alias("_d"))
+            .select("child_table", "child_pk", "_d.column_name", "_d.ref_value"))
+
+
 def check_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphans of all eight references: child_table, child_pk, column_name,
     ref_value (as stored)."""
-    out = None
-    for cspec, ref in all_references():
-        _, orphans = split_references(tables[cspec.name], ref, tables[ref.parent])
-        part = orphans.select(
-            F.lit(cspec.name).alias("child_table"), F.col(cspec.key).alias("child_pk"),
-            F.lit(ref.column).alias("column_name"), F.col(ref.column).alias("ref_value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [orphan_references(with_dangling(s, tables), s) for s in SPECS.values() if s.references]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def reference_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,14 +126,11 @@ def blocked_keys(tables: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
     """Trips in ``keys`` whose delete or rekey the database would refuse:
     session_id, action, blocking_table, blocking_rows."""
     trips = _trip_keys(tables["driving_session"], keys)
-    tele = (tables[_TELEMETRY].select(fold_key("session_id").alias("_t"))
+    # Telemetry is by far the largest table: only rows of the named trips are counted.
+    tele = (tables[_TELEMETRY].select(fold_key("session_id").alias("_t")).join(trips.select("_t").distinct(), "_t", "left_semi")
             .groupBy("_t").agg(F.count(F.lit(1)).alias("blocking_rows")))
-    tele_blocks = trips.join(tele, "_t")
-    out = None
-    for action in ("delete", "rekey"):
-        part = tele_blocks.select("session_id", F.lit(action).alias("action"),
-                                  F.lit(_TELEMETRY).alias("blocking_table"), "blocking_rows")
-        out = part if out is None else out.unionByName(part)
+    out = trips.join(tele, "_t").select("session_id", F.explode(F.array(F.lit("delete"), F.lit("rekey"))).alias("action"),
+                                        F.lit(_TELEMETRY).alias("blocking_table"), "blocking_rows")
     frames = (tables["vehicle_exterior_image"]
               .select(fold_key("image_id").alias("_i"), fold_key("session_id").alias("_t"))
               .join(trips.select("_t").distinct(), "_t", "left_semi").distinct())
@@ -139,12 +152,14 @@ class CascadeResult:
     blocked: DataFrame
 
 
-def delete_trips(tables: dict[str, DataFrame], keys: DataFrame) -> CascadeResult:
+def delete_trips(tables: dict[str, DataFrame], keys: DataFrame,
+                 keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> CascadeResult:
     """Delete trips with their frames and drowsiness records, skipping trips
     that telemetry or sightings still depend on.  ``changed`` lists deleted
-    rows (table_name, pk)."""
+    rows (table_name, pk).  ``keep`` may store the blocked trips, which every
+    output needs, so that they are worked out once."""
     trips = _trip_keys(tables["driving_session"], keys)
-    blocked = blocked_keys(tables, keys).where(F.col("action") == "delete")
+    blocked = keep(blocked_keys(tables, keys).where(F.col("action") == "delete"))
     gone = trips.select("_t").distinct().join(
         blocked.select(fold_key("session_id").alias("_t")).distinct(), "_t", "left_anti")
     new_tables = dict(tables)
@@ -158,19 +173,21 @@ def delete_trips(tables: dict[str, DataFrame], keys: DataFrame) -> CascadeResult
     return CascadeResult(new_tables, changed, blocked)
 
 
-def rekey_trips(tables: dict[str, DataFrame], mapping: DataFrame) -> CascadeResult:
+def rekey_trips(tables: dict[str, DataFrame], mapping: DataFrame,
+                keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> CascadeResult:
     """Change trip keys (``mapping``: old, new) and carry the new key into
     frames and drowsiness records.  A trip referenced by telemetry, or whose
     new key already exists, keeps its key.  ``changed`` lists rewritten rows:
-    table_name, pk (after), old_session_id, new_session_id."""
+    table_name, pk (after), old_session_id, new_session_id.  ``keep`` is as
+    in ``delete_trips``."""
     trips = tables["driving_session"]
     m = mapping.select(fold_key("old").alias("_t"), F.col("new"))
     existing = trips.select(fold_key("session_id").alias("_n")).distinct()
-    tele = tables[_TELEMETRY].select(fold_key("session_id").alias("_t")).distinct()
+    tele = tables[_TELEMETRY].select(fold_key("session_id").alias("_t"))
     blocked_tele = m.join(tele, "_t", "left_semi").select("_t", F.lit(_TELEMETRY).alias("reason"))
     blocked_new = (m.join(existing, fold_key("new") == F.col("_n"), "left_semi")
                    .select("_t", F.lit("new_key_exists").alias("reason")))
-    blocked = blocked_tele.unionByName(blocked_new)
+    blocked = keep(blocked_tele.unionByName(blocked_new))
     ok = (m.join(blocked.select("_t"), "_t", "left_anti")
           .join(trips.select(fold_key("session_id").alias("_t")).distinct(), "_t", "left_semi"))
     new_tables = dict(tables)

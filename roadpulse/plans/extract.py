@@ -9,14 +9,19 @@ slices) and one write, so the scans run in parallel with no shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.catalog import CHANGE_TRACKED, REGISTRIES, SPECS
+from roadpulse.functions.keys import fold_key
 from roadpulse.functions.messages import row_json, to_messages
 from roadpulse.functions.timestamps import minute_floor, ts_literal
 from roadpulse.operators.slicing import ONE_MINUTE, missed_ranges, range_end_column, time_slice
+from roadpulse.sources import scratch
+
+LEDGER = "range_end timestamp_ntz, run_time timestamp_ntz, messages long"
 
 
 def extract(df: DataFrame, table: str, start, end) -> DataFrame:
@@ -67,11 +72,51 @@ def catch_up(tables: dict[str, DataFrame], last_end, logical_time,
         s = SPECS[t]
         rows = time_slice(tables[t], s.cursor, lo, hi)
         frames.append(rows.select(
-            F.lit(t).alias("topic"), row_json(s).alias("value"),
+            F.lit(t).alias("topic"), fold_key(s.key).alias("key"), row_json(s).alias("value"),
             range_end_column(s.cursor, lo, width).alias("range_end")))
     return _union(frames), hi
 
 
+@dataclass
+class RunLedger:
+    """Completed extract ranges under ``root``, one folder per run: range_end,
+    run_time, messages.  A folder counts once it is complete."""
+
+    root: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        runs = [f"{self.root}/{name}" for name in scratch.list_dirs(spark, self.root)]
+        done = [path for path in runs if scratch.exists(spark, f"{path}/_SUCCESS")]
+        return spark.read.schema(LEDGER).parquet(*done) if done else spark.createDataFrame([], LEDGER)
+
+    def record(self, ranges: DataFrame, last_end: _dt.datetime) -> None:
+        """Store a run's ranges under the end it started from, so that a run
+        which is repeated replaces its own unfinished folder only."""
+        ranges.write.mode("overwrite").parquet(f"{self.root}/after-{last_end:%Y%m%dT%H%M%S}")
+
+
+def run_from_ledger(tables: dict[str, DataFrame], topics, ledger: RunLedger, initial_end, logical_time,
+                    run_dir: str, width: _dt.timedelta = ONE_MINUTE) -> DataFrame:
+    """One extract run: publish every range from the ledger's last end (at
+    first ``initial_end``) that ends by ``logical_time``, then record these
+    ranges.  A run that stops before that is made up for by the next one.
+    Returns its messages (topic, key, value, range_end)."""
+    spark = next(iter(tables.values())).sparkSession
+    last_end = ledger.read(spark).agg(F.max("range_end")).first()[0] or _dt.datetime.fromisoformat(str(initial_end))
+    messages, new_end = catch_up(tables, last_end, logical_time, width)
+    if new_end == last_end:
+        return messages
+    messages = scratch.materialize(messages, f"{run_dir}/messages")
+    topics.publish(messages)
+    n = (new_end - last_end) // width
+    step = F.make_dt_interval(secs=F.lit(width.total_seconds()))
+    ends = spark.range(1, n + 1).select((ts_literal(last_end) + step * F.col("id")).alias("range_end"))
+    counts = messages.groupBy("range_end").agg(F.count(F.lit(1)).alias("n"))
+    ledger.record(ends.join(counts, "range_end", "left")
+                  .select("range_end", ts_literal(logical_time).alias("run_time"), F.coalesce("n", F.lit(0)).cast("long").alias("messages")), last_end)
+    return messages
+
+
 def whole_period(tables: dict[str, DataFrame]) -> tuple[_dt.datetime, _dt.datetime]:
     """The shortest range of whole seconds that holds every cursor of the
     change-tracked tables."""

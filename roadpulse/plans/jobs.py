@@ -28,7 +28,7 @@ from roadpulse.plans import extract as X
 from roadpulse.plans import reports as P
 from roadpulse.sources import scratch
 from roadpulse.sources.replica import ReplicaStore
-from roadpulse.sources.tables import read_parquet_table, read_tables, table_path
+from roadpulse.sources.tables import in_ranges, read_parquet_table, read_tables, table_path
 from roadpulse.sources.topics import FileTopics, LandedLog
 from roadpulse.streaming.replicate import Replicator, resolve_start_mark, run_stream
 
@@ -39,9 +39,13 @@ LOGICAL_TIME = "2025-03-15 12:00:00.500"
 SLICE_WIDTH = _dt.timedelta(hours=1)
 CATCH_UP_LAST_END = "2025-03-15 00:00:00"
 CATCH_UP_LOGICAL_TIME = "2025-03-15 06:00:30"
+LEDGER_START = "2025-03-01 00:00:00"
+LEDGER_RUNS = ("2025-03-08 00:00:00", "2025-03-22 00:00:30", "2025-03-29 00:00:00")
 EARLY_TRIPS_BEFORE = "2025-03-02 00:00:00"
 ENRICH_NOW = "2025-03-30 00:00:00"
 FLUSH_ROWS = 100
+#: Batches that come in small before the rest of a log is drained in large ones.
+SMALL_BATCHES = 4
 
 
 def _log(base_dir: str) -> LandedLog:
@@ -85,15 +89,17 @@ def range_check(spark, base_dir):
 
 
 def validate_rows(spark, base_dir):
-    """Every decoded message with its sorted violations; violating messages
-    are also written to a quarantine table."""
-    out = _union(C.with_violations(r, s).select("seq", F.lit(s.name).alias("topic"),
-                                                 F.col(s.key).cast("string").alias("pk"), "violations")
-                 for s, r in _decoded_all(spark, base_dir))
+    """Every decoded message with its sorted violations.  Each table's whole
+    rows are written apart: those to pass on under ``clean=true``, those set
+    aside under ``clean=false``."""
     run = scratch.new_run_dir(spark, "validate")
-    out = scratch.materialize(out, f"{run}/checked")
-    out.where(F.size("violations") > 0).write.mode("overwrite").parquet(f"{run}/quarantine")
-    return out
+    checked = []
+    for s, rows in _decoded_all(spark, base_dir):
+        marked = C.with_violations(rows, s).withColumn("clean", F.size("violations") == 0)
+        marked.write.partitionBy("clean").parquet(f"{run}/{s.name}")
+        checked.append(spark.read.schema(marked.schema).parquet(f"{run}/{s.name}")
+                       .select("seq", F.lit(s.name).alias("topic"), F.col(s.key).cast("string").alias("pk"), "violations"))
+    return _union(checked)
 
 
 def enum_check(spark, base_dir):
@@ -122,7 +128,16 @@ def accent_insensitive_key_match(spark, base_dir):
 
 
 def foreign_key_check(spark, base_dir):
-    return R.check_references(read_tables(spark, base_dir))
+    """Every reference that names no parent.  Each child table is written
+    split into its valid rows (``valid=true``) and its orphans."""
+    tables, run = read_tables(spark, base_dir), scratch.new_run_dir(spark, "references")
+    orphans = []
+    for s in SPECS.values():
+        if s.references:
+            rows = R.with_dangling(s, tables).withColumn("valid", F.size("dangling") == 0)
+            rows.write.partitionBy("valid").parquet(f"{run}/{s.name}")
+            orphans.append(R.orphan_references(spark.read.schema(rows.schema).parquet(f"{run}/{s.name}").where("not valid"), s))
+    return _union(orphans)
 
 
 def referential_audit(spark, base_dir):
@@ -140,19 +155,18 @@ def restrict_check(spark, base_dir):
 
 def cascade_delete(spark, base_dir):
     t = read_tables(spark, base_dir)
-    res = R.delete_trips(t, _early_trips(t))
     run = scratch.new_run_dir(spark, "cascade-delete")
+    res = R.delete_trips(t, _early_trips(t), lambda df: scratch.materialize(df, f"{run}/blocked"))
     for name in ("driving_session", "vehicle_exterior_image", "drowsy_drive"):
         res.tables[name].write.mode("overwrite").parquet(f"{run}/{name}")
-    res.blocked.write.mode("overwrite").parquet(f"{run}/blocked")
     return res.changed
 
 
 def cascade_update(spark, base_dir):
     t = read_tables(spark, base_dir)
     mapping = _early_trips(t).select(F.col("session_id").alias("old"), F.concat("session_id", F.lit("-R")).alias("new"))
-    res = R.rekey_trips(t, mapping)
     run = scratch.new_run_dir(spark, "cascade-update")
+    res = R.rekey_trips(t, mapping, lambda df: scratch.materialize(df, f"{run}/blocked"))
     for name in ("driving_session", "vehicle_exterior_image", "drowsy_drive"):
         res.tables[name].write.mode("overwrite").parquet(f"{run}/{name}")
     return res.changed
@@ -171,7 +185,8 @@ def unsent_rows(spark, base_dir):
 
 
 def table_scan(spark, base_dir):
-    return _read(spark, base_dir, "vehicle_exterior_image")
+    """All camera frames, read as eight ranges of their creation time."""
+    return in_ranges(_read(spark, base_dir, "vehicle_exterior_image"), "created_at", 8)
 
 
 # ---------------------------------------------------------------- publishing
@@ -228,11 +243,22 @@ def snapshot_all(spark, base_dir):
 
 
 def extract_catch_up(spark, base_dir):
+    """One run that makes up for missed ones: publishes their ranges and
+    records them in a ledger, from which the next run would go on."""
     run = scratch.new_run_dir(spark, "catch-up")
-    msgs, new_end = X.catch_up(read_tables(spark, base_dir, CHANGE_TRACKED), CATCH_UP_LAST_END, CATCH_UP_LOGICAL_TIME)
-    out = scratch.materialize(msgs, f"{run}/messages")
-    scratch.write_text(spark, f"{run}/last_end", str(new_end))
-    return out
+    messages = X.run_from_ledger(read_tables(spark, base_dir, CHANGE_TRACKED), FileTopics(f"{run}/topics"), X.RunLedger(f"{run}/ledger"),
+                                 CATCH_UP_LAST_END, CATCH_UP_LOGICAL_TIME, run)
+    return messages.select("topic", "value", "range_end")
+
+
+def extract_run_ledger(spark, base_dir):
+    """The ledger after several runs; the one due on the 15th failed before it
+    published anything, which the next run makes up for."""
+    run = scratch.new_run_dir(spark, "run-ledger")
+    tables, ledger = read_tables(spark, base_dir, CHANGE_TRACKED), X.RunLedger(f"{run}/ledger")
+    for k, logical_time in enumerate(LEDGER_RUNS):
+        X.run_from_ledger(tables, FileTopics(f"{run}/topics"), ledger, LEDGER_START, logical_time, f"{run}/run-{k}")
+    return ledger.read(spark)
 
 
 def time_range_filter(spark, base_dir):
@@ -312,12 +338,8 @@ def stream_from_latest(spark, base_dir):
     median position of the topic stands for "the newest message when the
     job first started"."""
     log = _log(base_dir)
-    msgs = log.read(spark, ["uservehicle"]).dropDuplicates(["seq"])
-    median = msgs.agg(F.percentile_disc(0.5).withinGroup("seq")).first()[0] if hasattr(F, "percentile_disc") else None
-    if median is None:
-        median = msgs.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seq)").first()[0]
     run = scratch.new_run_dir(spark, "from-latest")
-    mark = resolve_start_mark(spark, f"{run}/start_mark", msgs, int(median))
+    mark = resolve_start_mark(spark, f"{run}/start_mark", log.read(spark, ["uservehicle"]), log.position_at(spark, "uservehicle"))
     rep = Replicator(ReplicaStore(f"{run}/replica"), ("uservehicle",), False, None, mark)
     rep.initialize(read_tables(spark, base_dir, ["uservehicle"]))
     run_stream(log.subscribe(spark, ["uservehicle"]), rep, f"{run}/checkpoint")
@@ -325,15 +347,20 @@ def stream_from_latest(spark, base_dir):
 
 
 def _staged(spark, base_dir, table, rows_per_file, label):
-    run = scratch.new_run_dir(spark, label)
-    return run, _log(base_dir).stage(spark, f"{run}/topics", rows_per_file, [table])
+    """A log whose first messages lie in files of ``rows_per_file``, and a
+    function that adds all later ones."""
+    log, root = _log(base_dir), f"{scratch.new_run_dir(spark, label)}/topics"
+    first = log.read(spark, [table]).select("seq").orderBy("seq").limit(SMALL_BATCHES * rows_per_file)
+    end = first.agg(F.max("seq")).first()[0] or 0
+    topics = log.stage(spark, root, rows_per_file, [table], until=end)
+    return root.removesuffix("/topics"), topics, lambda: log.stage(spark, root, None, [table], after=end)
 
 
 def stream_resume(spark, base_dir):
     """Replicate trips in small batches, stop after a batch has written but
     before its commit, restart from the checkpoint and drain."""
     table = "driving_session"
-    run, topics = _staged(spark, base_dir, table, 25, "resume")
+    run, topics, add_rest = _staged(spark, base_dir, table, 25, "resume")
     rep = Replicator(ReplicaStore(f"{run}/replica"), (table,))
     rep.initialize(read_tables(spark, base_dir, [table]))
     try:
@@ -341,17 +368,21 @@ def stream_resume(spark, base_dir):
     except Exception as exc:
         if "stopped after writing batch" not in str(exc):
             raise
+    add_rest()  # messages go on coming while the stream is down
     run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1000), rep, f"{run}/checkpoint")
     return rep.replica(spark, table)
 
 
 def stream_batched_flush(spark, base_dir):
-    """Replicate drowsiness records in batches of at most FLUSH_ROWS rows."""
+    """Replicate drowsiness records: the first in batches of at most
+    FLUSH_ROWS rows, the backlog behind them in large ones."""
     table = "drowsy_drive"
-    run, topics = _staged(spark, base_dir, table, FLUSH_ROWS, "flush")
+    run, topics, add_rest = _staged(spark, base_dir, table, FLUSH_ROWS, "flush")
     rep = Replicator(ReplicaStore(f"{run}/replica"), (table,))
     rep.initialize(read_tables(spark, base_dir, [table]))
     run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1), rep, f"{run}/checkpoint")
+    add_rest()
+    run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1000), rep, f"{run}/checkpoint")
     return rep.replica(spark, table)
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.catalog import SPECS, TableSpec
+from roadpulse.functions.timestamps import ts_literal
 from roadpulse.operators.constraints import read_as_declared
 
 
@@ -25,6 +28,17 @@ def read_tables(spark: SparkSession, base_dir: str, names: list[str] | None = No
     return {n: read_parquet_table(spark, SPECS[n], table_path(base_dir, n)) for n in names}
 
 
+def in_ranges(df: DataFrame, column: str, n: int) -> DataFrame:
+    """``df`` read as ``n`` ranges of a timestamp column, each with its own
+    filter on the scan; rows without a value come with the first range."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    if low is None or n < 2:
+        return df
+    c, bounds = F.col(column), [ts_literal(low + (high - low) * k / n) for k in range(1, n)]
+    parts = [df.where(c.isNull() | (c < bounds[0])), *(df.where((c >= a) & (c < b)) for a, b in zip(bounds, bounds[1:])), df.where(c >= bounds[-1])]
+    return reduce(DataFrame.union, parts)
+
+
 def read_jdbc_table(spark: SparkSession, spec: TableSpec, url: str, properties: dict[str, str] | None = None,
                     split_column: str | None = None, num_splits: int | None = None,
                     bounds: tuple[object, object] | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ is the order replication applies.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,12 +114,38 @@ class LandedLog:
                                       "published_at", "payload")
         return _select_topics(df, topics)
 
+    def position_at(self, spark: SparkSession, topic: str, share: float = 0.5) -> int:
+        """The smallest position up to which a topic holds this share of its
+        messages, each counted once.  Positions are counted in 1,000 bands, of
+        which the right one is divided again, so no task sorts them all."""
+        seq = self.read(spark, [topic]).select("seq").distinct()
+        low, high, n = seq.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+        if not n:
+            return 0
+        wanted = max(1, math.ceil(share * n))
+        while low < high:
+            width = (high - low) // 1000 + 1
+            band = F.floor((F.col("seq") - low) / width)
+            counts = dict(map(tuple, seq.where(F.col("seq").between(low, high)).groupBy(band).count().collect()))
+            for k in sorted(counts):
+                if wanted <= counts[k]:
+                    low, high = low + k * width, min(high, low + (k + 1) * width - 1)
+                    break
+                wanted -= counts[k]
+        return low
+
     def stage(self, spark: SparkSession, root: str, rows_per_file: int | None = None,
-              topics: list[str] | None = None) -> FileTopics:
+              topics: list[str] | None = None, after: int | None = None, until: int | None = None) -> FileTopics:
         """Copy the log into a :class:`FileTopics` whose files hold at most
         ``rows_per_file`` rows, so a stream reading one file per trigger gets
-        bounded batches.  Positions are kept."""
-        w = self.read(spark, topics).write.mode("overwrite").partitionBy("topic")
+        bounded batches.  Positions are kept; ``after`` and ``until`` (inclusive)
+        bound them, so that a log can be staged in parts."""
+        rows = self.read(spark, topics)
+        if after is not None:
+            rows = rows.where(F.col("seq") > after)
+        if until is not None:
+            rows = rows.where(F.col("seq") <= until)
+        w = rows.write.mode("append").partitionBy("topic")
         if rows_per_file:
             w = w.option("maxRecordsPerFile", rows_per_file)
         w.parquet(root)
