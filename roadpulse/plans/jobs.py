@@ -26,6 +26,7 @@ from roadpulse.operators.merge import latest_per_key, merge
 from roadpulse.operators.slicing import run_slice, time_slice
 from roadpulse.plans import extract as X
 from roadpulse.plans import reports as P
+from roadpulse.plans import road_safety as S
 from roadpulse.sources import scratch
 from roadpulse.sources.replica import ReplicaStore
 from roadpulse.sources.tables import in_ranges, read_parquet_table, read_tables, table_path
@@ -526,3 +527,21 @@ def image_queue_summary(spark, base_dir):
 
 def approx_image_payload_quantiles(spark, base_dir):
     return P.payload_quantiles(_images(spark, base_dir))
+
+
+# ---------------------------------------------------------------- road safety
+
+def road_traffic_profile(spark, base_dir):
+    return S.traffic_profile(_read(spark, base_dir, "driving_session_info"))
+
+
+def trip_safety_report(spark, base_dir):
+    return S.trip_safety(*(_read(spark, base_dir, t) for t in ("driving_session", "driving_session_info", "drowsy_drive")))
+
+
+def missing_person_last_seen(spark, base_dir):
+    return S.last_seen(*(_read(spark, base_dir, t) for t in ("missing_person_info", "missing_person_detection", "vehicle_exterior_image", "driving_session")))
+
+
+def notice_escalation_report(spark, base_dir):
+    return S.notice_escalation(_read(spark, base_dir, "arrears_info"), _read(spark, base_dir, "arrears_detection"))
