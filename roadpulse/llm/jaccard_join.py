@@ -33,6 +33,8 @@ from roadpulse.llm.words import Words, mix, row_slices
 SHINGLE = 5
 #: Neighbouring fragments are counted together in so many groups.
 SLICES = 8
+#: Sets that each set is compared with before the groups are first joined.
+HUBS = 3
 
 SETS = "doc_id long, set_id long, n_shingles long"
 POSTS = "part int, sets binary, counts binary, shingles binary"
@@ -158,11 +160,11 @@ def connected(links: DataFrame) -> DataFrame:
 def like_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose sets reach the threshold: overlaps are
     counted by fragment group and summed for each pair."""
-    a = segments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.posexplode("segments").alias("slice", "of_a"))
-    b = segments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.posexplode("segments").alias("slice", "of_b"))
-    common = (pairs.join(a, "a").join(b, ["b", "slice"])
-              .groupBy("a", "b").agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("common"),
-                                     F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b")))
+    a = segments.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("segments").alias("of_a"))
+    b = segments.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("segments").alias("of_b"))
+    overlaps = F.zip_with("of_a", "of_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    common = (pairs.join(a, "a").join(b, "b")
+              .select("a", "b", "n_a", "n_b", F.aggregate(overlaps, F.lit(0), lambda total, n: total + n).alias("common")))
     return common.filter(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
@@ -196,7 +198,10 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = 80)
     rare = candidates.select("node", "n", "most", F.explode("rarest").alias("shingle"))
     hubs = (rare.groupBy("shingle").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("alone"), "node")).alias("hub"), F.count("*").alias("spread"))
             .filter("spread > 1").select("shingle", F.col("hub.node").alias("b")))
-    to_hub = rare.join(hubs, "shingle").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    # The hubs that most of a set's rare shingles name; pairs left apart are compared below.
+    to_hub = (rare.join(hubs, "shingle").filter("node <> b").groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"))
+              .groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b")), asc=False), 1, HUBS).alias("hubs"))
+              .select("a", F.explode("hubs.b").alias("b")))
     links = written(like_pairs(to_hub, candidates, percent), "hub-links")
 
     grouped = rare.join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
