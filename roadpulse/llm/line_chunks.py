@@ -1,10 +1,11 @@
 """Removal of runs of lines that other documents hold too.
 
-A rolling hash over the hashes of neighbouring lines chooses where a document
-is cut, so that an inserted or deleted line moves only the cuts beside it and
-a shared passage falls into the same chunks wherever it stands.  Chunks of
-several lines whose hash occurs again are fetched and compared as text; where
-they are equal, the first document keeps them and all others lose them.
+A rolling hash is taken of every two neighbouring lines with words, together
+with the blank lines between them, in every document.  Pairs whose hash occurs
+again are fetched and compared as text; where they are equal, the first
+document keeps them and all others lose them.  A longer shared passage is a
+run of such pairs, so it goes from its first line to its last, whatever stands
+around it and however much of it each document holds.
 """
 
 from __future__ import annotations
@@ -19,88 +20,110 @@ from pyspark.sql import functions as F
 from roadpulse.llm.native import kept_whole, with_new_text
 from roadpulse.llm.shared import small_side, texts_of, written
 
-#: Lines whose hashes decide a cut, and how many places there are to a cut.
-ROLLING = 2
-SPACING = 4
+#: Rows and characters that a worker gathers before it hands them on.
+ROWS_AT_ONCE = 50_000
+CHARS_AT_ONCE = 4 << 20
 
-CHUNKS = "doc_id long, first_line int, end_line int, chunk long, again boolean"
-CHUNK_TEXTS = "chunk long, text string"
+PAIRS = "doc_key long, doc_id long, first_line int, end_line int, pair long, own_end int"
+PAIR_TEXTS = "pair long, text string"
 
 
 def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def line_chunks(text: str) -> Iterator[tuple[int, int, int, str]]:
-    """First line, end, hash and text of each chunk that has two lines with
-    words or more."""
-    lines = text.split("\n")
-    if len(lines) < 2:
-        return
-    # Any power of two distributes evenly over 64-bit sums; older lines count by an odd factor.
-    hashes = [xxhash.xxh3_64_intdigest(line.encode()) for line in lines]
-    first = words = 0
+def line_pairs(lines: list[str]) -> Iterator[tuple[int, int, int]]:
+    """First line, end and rolling hash of every two neighbouring lines with
+    words."""
+    rolled, last = 0, -1
     for i, line in enumerate(lines):
-        words += bool(line.strip())
-        rolled = sum(h * (2 * k + 1) for k, h in enumerate(reversed(hashes[max(0, i + 1 - ROLLING):i + 1])))
-        if i + 1 == len(lines) or (i > first and (rolled >> 32) % SPACING == 0):
-            if words > 1:
-                chunk = "\n".join(lines[first:i + 1])
-                yield first, i + 1, signed(xxhash.xxh3_64_intdigest(chunk.encode())), chunk
-            first, words = i + 1, 0
+        own = xxhash.xxh3_64_intdigest(line.encode())
+        # An odd factor loses no bit of the lines before.
+        rolled = (rolled * 0x9E3779B97F4A7C15 + own) & 0xFFFFFFFFFFFFFFFF
+        if line.strip():
+            if last >= 0:
+                yield last, i + 1, signed(rolled)
+            rolled, last = own, i
+
+
+def pair_places(documents: DataFrame) -> DataFrame:
+    """Every pair with its place; `own_end` is where the pair's first place in
+    the same document ends, if this is a later one."""
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                               ["doc_key", "doc_id", "first_line", "end_line", "pair", "own_end"])
 
-
-def chunk_places(documents: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
-                own: set[int] = set()
-                for first, end, chunk, _ in line_chunks(text):
-                    rows.append((doc_id, first, end, chunk, chunk in own))
-                    own.add(chunk)
+            rows: list[tuple] = []
+            for key, doc_id, text in zip(batch.column("doc_key").to_pylist(), batch.column("doc_id").to_pylist(), texts_of(batch, "text")):
+                own: dict[int, int] = {}
+                for first, end, pair in line_pairs(text.split("\n")):
+                    rows.append((key, doc_id, first, end, pair, own.get(pair)))
+                    own.setdefault(pair, end)
+                    if len(rows) == ROWS_AT_ONCE:
+                        yield table(rows)
+                        rows = []
             if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "first_line", "end_line", "chunk", "again"])
+                yield table(rows)
+
+    return documents.mapInArrow(find, PAIRS)
 
-    return documents.mapInArrow(find, CHUNKS)
 
+def equal_pairs(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Those of `repeated` (pair) that are the same text everywhere."""
+    def table(found: set[tuple[int, str]]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.string()))], ["pair", "text"])
 
-def equal_chunks(documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Those of `repeated` (chunk) that are the same text everywhere."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(chunk, part) for text in texts_of(batch, "text") for _, _, chunk, part in line_chunks(text)}
+            found: set[tuple[int, str]] = set()
+            chars = 0
+            for text in texts_of(batch, "text"):
+                lines = text.split("\n")
+                for first, end, pair in line_pairs(lines):
+                    part = "\n".join(lines[first:end])
+                    found.add((pair, part))
+                    chars += len(part)
+                    if chars > CHARS_AT_ONCE:
+                        yield table(found)
+                        found, chars = set(), 0
             if found:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.string()))], ["chunk", "text"])
+                yield table(found)
 
-    return (documents.mapInArrow(texts, CHUNK_TEXTS).join(repeated, "chunk", "left_semi")
-            .groupBy("chunk", "text").agg(F.count("*").alias("n"))
-            .groupBy("chunk").agg(F.count("*").alias("n_texts")).filter("n_texts = 1").select("chunk"))
+    return (documents.select("text").mapInArrow(texts, PAIR_TEXTS).join(repeated, "pair", "left_semi")
+            .groupBy("pair", "text").agg(F.count("*").alias("n"))
+            .groupBy("pair").agg(F.count("*").alias("n_texts")).filter("n_texts = 1").select("pair"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every document as `row` with the `text` that stays, `n_lines` and
     `n_removed`.
 
-    The document with the smallest id keeps a repeated chunk, at its first
-    place.  Rows that share an id are one document and do not repeat each
-    other; a row without id keeps its whole text.  Null texts are empty, and
-    an empty text has no line.  An empty table gives an empty result; input
-    columns of any name stay within `row`.
+    The document with the smallest id keeps a repeated pair of lines, at its
+    first place.  Rows that share an id are one document and do not repeat
+    each other; a row without id keeps its whole text.  Null texts are empty,
+    and an empty text has no line.  An empty table gives an empty result;
+    input columns of any name stay within `row`.
     """
-    rows = kept_whole(documents).withColumn("doc_id", F.col("row.doc_id").cast("long"))
-    known = rows.select("doc_id", "text").filter("doc_id is not null and contains(text, '\\n')")
-    places = written(chunk_places(known), "line-chunks")
-    repeated = written(places.groupBy("chunk").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("again"))
-                       .filter("first_doc <> last_doc or again").select("chunk", "first_doc"), "repeated-chunks")
-    equal = written(equal_chunks(known, small_side(repeated.select("chunk"))).join(repeated, "chunk"), "equal-chunks")
-    removed = written(places.join(small_side(equal), "chunk").filter("doc_id <> first_doc or again")
-                      .select("doc_id", "first_line", "end_line").distinct()
-                      .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("gone")), "removed-lines")
+    rows = (kept_whole(documents).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+            .withColumn("doc_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))))
+    known = rows.select("doc_key", "doc_id", "text").filter("doc_id is not null and contains(text, '\\n')")
+    places = written(pair_places(known), "line-pairs")
+    repeated = written(places.groupBy("pair").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("own_end").alias("n_again"))
+                       .filter("first_doc <> last_doc or n_again > 0").select("pair", "first_doc"), "repeated-pairs")
+    equal = written(equal_pairs(known, small_side(repeated.select("pair"))).join(repeated, "pair"), "equal-pairs")
+    # In the document that keeps a pair, a later place may overlap the first, which stays whole.
+    first_gone = F.when(F.col("doc_id") == F.col("first_doc"), F.greatest("first_line", "own_end")).otherwise(F.col("first_line"))
+    removed = written(places.join(small_side(equal), "pair").filter("doc_id <> first_doc or own_end is not null")
+                      .select("doc_key", first_gone.alias("first_line"), "end_line").distinct()
+                      .groupBy("doc_key").agg(F.collect_list(F.sequence("first_line", F.col("end_line") - 1)).alias("gone")), "removed-lines")
     lines = F.split("text", "\n", -1)
-    stays = F.filter("lines", lambda _, i: ~F.exists("gone", lambda g: (g["first_line"] <= i) & (i < g["end_line"])))
-    return (rows.join(small_side(removed), "doc_id", "left")
+    # Sets of places, so that the work grows with the lines and not with lines times pairs.
+    places_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.flatten("gone"))
+    stays = F.transform(places_left, lambda i: F.get("lines", i))
+    return (rows.join(small_side(removed), "doc_key", "left")
             .withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
             .withColumn("left", F.when(F.col("gone").isNotNull(), stays))
             .select("row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text"),

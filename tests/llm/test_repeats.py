@@ -74,3 +74,28 @@ def test_a_run_repeated_in_one_document_stays_once_and_single_lines_stay(spark):
     assert got[1].n_chars == len(got[1].text)
     assert got[3].text.startswith("a line that many hold")
     assert got[None].text == twice
+
+
+def test_short_passages_go_whole_wherever_they_stand(spark):
+    """Passages of two to six lines, some with blank lines, some held only in
+    part, between lines that no other document has."""
+    rows, wanted = [], {}
+    for size in range(2, 7):
+        for k in range(8):
+            passage = lines(100 + 10 * size + k, size)
+            if k % 2:
+                passage.insert(-1, "")
+            before, after = lines(1000 + 100 * size + k, k), lines(3000 + 100 * size + k, 3)
+            doc_id = 100 * size + 3 * k
+            rows += [(doc_id, "\n".join([*lines(5000 + doc_id, 2), *passage, "the end"])),
+                     (doc_id + 1, "\n".join([*before, *passage, *after])),
+                     (doc_id + 2, "\n".join([*after[::-1], *passage[-3:], *before[::-1]]))]
+            wanted |= {doc_id: rows[-3][1], doc_id + 1: "\n".join([*before, *after]), doc_id + 2: "\n".join([*after[::-1], *before[::-1]])}
+    left = drop_repeated_lines(table(spark, rows).repartition(5)).collect()
+    assert {r.doc_id: r.text for r in left} == wanted
+
+
+def test_the_first_place_of_a_pair_stays_whole(spark):
+    documents = table(spark, [(1, "la la\nla la\nla la\nla la"), (2, "own\nla la\nla la\nla la"), (2, "la la\nla la\nown")])
+    left = drop_repeated_lines(documents).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(1, "la la\nla la"), (2, "own"), (2, "own")]
