@@ -6,7 +6,8 @@ one telephone number tells that number to whoever looks it up.  How much a word
 tells is measured on the corpus.  With p(c) the share of texts that hold an
 identifier c, knowing c is worth -log2 p(c) bits, and a word t gives away the
 pointwise mutual information log2 p(c|t) / p(c) of them.  Words that leave less
-than `BITS_LEFT` bits unknown are hidden wherever they stand.
+than `BITS_LEFT` bits unknown are hidden wherever they stand.  One text is
+enough to judge a word; p(c|t) is smoothed for the texts not seen.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from roadpulse.llm.native import kept_whole, once, with_new_text
 from roadpulse.llm.shared import small_side, written
 
-#: Terms are runs of this many letters or more.
-TERM = r"\p{L}{3,}+"
+#: Terms are runs of three letters or more, and shorter ones that start with a
+#: capital or are of a script without capitals, as names such as Li or Wu do.
+TERM = r"(?<!\p{L})(?:\p{L}{3,}+|[\p{Lu}\p{Lt}\p{Lo}]\p{L}?+(?!\p{L}))"
 #: Terms and characters on either side of an identifier that count as near it.
 REACH = 5
 REACH_CHARS = 200
-#: Differing surroundings in which a term must stand near an identifier.
-MIN_SURROUNDINGS = 3
+#: Texts without the identifier that each term is taken to stand in besides.
+UNSEEN = 0.5
 BITS_LEFT = 1.0
 
 # Each pattern starts a match only where a run of its first characters starts
@@ -82,7 +84,7 @@ def near(text: Column, span: Column) -> Column:
 def bits_left(n_term: str) -> Column:
     """What stays unknown of an identifier to one who knows a term: its
     information less what the term gives away, which is -log2 p(c|t)."""
-    return -F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col(n_term)))
+    return -F.log2(F.col("n_both") / (F.col(n_term) + UNSEEN))
 
 
 def telling_terms(rows: DataFrame) -> DataFrame:
@@ -92,22 +94,20 @@ def telling_terms(rows: DataFrame) -> DataFrame:
         named = F.when(span["kind"] == "email", F.lower(span["value"])).otherwise(digits(span["value"]))
         return F.struct(F.xxhash64(span["kind"], named).alias("entity"), near(F.col("text"), span).alias("near"))
 
-    seen = written(rows.filter(F.size("found") > 0).select(F.transform("found", sight).alias("sights")), "identifiers-seen")
+    # Copies of a text tell nothing new and count once.
+    seen = written(rows.filter(F.size("found") > 0).select(F.xxhash64("text").alias("text_hash"), F.transform("found", sight).alias("sights"))
+                   .dropDuplicates(["text_hash"]), "identifiers-seen")
     # Texts that hold a term beside any identifier: no more than hold it at all.
     beside_any = (seen.select(F.explode(F.array_distinct(F.flatten("sights.near"))).alias("term"))
                   .groupBy("term").agg(F.count("*").alias("n_any")))
-    # Copies of a text have one surrounding in common and count once.
-    beside = (seen.select(F.explode("sights").alias("sight"))
-              .select("sight.entity", F.xxhash64("sight.near").alias("surrounding"), F.explode(F.array_distinct("sight.near")).alias("term"))
-              .groupBy("entity", "term", "surrounding").agg(F.count("*").alias("n"))
-              .groupBy("entity", "term").agg(F.count("*").alias("surroundings"), F.sum("n").alias("n_both"))
-              .filter(F.col("surroundings") >= MIN_SURROUNDINGS))
+    pairs = F.array_distinct(F.flatten(F.transform("sights", lambda s: F.transform(s["near"], lambda t: F.struct(s["entity"].alias("entity"), t.alias("term"))))))
+    beside = seen.select(F.explode(pairs).alias("pair")).groupBy("pair.entity", "pair.term").agg(F.count("*").alias("n_both"))
     # A word as common as "the" stands beside many identifiers and tells none.
     beside = written(beside.join(beside_any, "term").filter(bits_left("n_any") < BITS_LEFT), "terms-beside")
     terms = small_side(written(beside.select("term").distinct(), "candidate-terms"))
     holders = written(rows.select(F.xxhash64("text").alias("text_hash"), F.explode_outer(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
-                      .join(terms, "term").groupBy("text_hash", "term").agg(F.count("*").alias("n")), "term-holders")
-    spread = holders.groupBy("term").agg(F.sum("n").alias("n_term"))
+                      .join(terms, "term").select("text_hash", "term").distinct(), "term-holders")
+    spread = holders.groupBy("term").agg(F.count("*").alias("n_term"))
     telling = (beside.join(spread, "term").filter(bits_left("n_term") < BITS_LEFT)
                .select("term").distinct())
     return written(holders.join(telling, "term").groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("terms")), "telling-terms")

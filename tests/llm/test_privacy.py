@@ -65,5 +65,19 @@ def test_a_name_that_tells_a_number_is_hidden_everywhere(spark):
     assert "please ask [term] at [phone]" in got[0] and got[25].endswith("at [phone] today")
 
 
+def test_names_beside_a_number_in_one_or_two_texts_are_hidden(spark):
+    """Short names too; words that also stand elsewhere stay."""
+    common = "please ask for at or today and then home call"
+    rows = [(k, common) for k in range(5)]
+    rows += [(10, "please ask for Wu at +49 30 5552000 today"), (11, "please call Marendil or Li at +49 30 5553000"),
+             (12, "then ask Marendil and Li at +49 30 5553000"), (13, "Marendil and Li came home"), (14, "Livia, WuLi and Lisa came home"),
+             (15, "please ask for Wu at +49 30 5552000 today"), (16, "came home"), (17, "call \u674e at +86 10 5554 0000")]
+    got = {r.doc_id: r.text for r in without_personal_data(table(spark, rows)).collect()}
+    assert got[10] == "please ask for [term] at [phone] today" and got[15] == "please ask for [term] at [phone] today"
+    assert got[11] == "please call [term] or [term] at [phone]"
+    assert got[13] == "[term] and [term] came home" and got[14] == "Livia, WuLi and Lisa came home"
+    assert got[17] == "call [term] at [phone]"
+
+
 def test_no_documents_give_no_rows(spark):
     assert found(table(spark, [(1, "x")]).limit(0)).collect() == []
