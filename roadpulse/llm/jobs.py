@@ -19,8 +19,8 @@ def documents_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trusted_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents that people have marked as good."""
-    return spark.read.parquet(f"{base_dir}/labels.parquet").filter("quality = 1").select("doc_id")
+    """Documents that people have marked as good and not as toxic."""
+    return spark.read.parquet(f"{base_dir}/labels.parquet").filter("quality = 1 and coalesce(toxic, 0) <> 1").select("doc_id")
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:

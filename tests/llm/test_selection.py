@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from samples import ODD_TEXTS, prose, table, with_clashing_names, words_of
 
+from roadpulse.llm import jobs
 from roadpulse.llm.fingerprints import fingerprinted
 from roadpulse.llm.quality import judged, keep_good
 
@@ -46,6 +47,12 @@ def test_held_out_documents_are_told_apart(spark):
     assert {r.doc_id for r in left.collect()} == {k for k, _ in good}
 
 
+def test_toxic_documents_are_not_trusted(spark, tmp_path):
+    labels = [(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 0, 1), (5, 1, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert sorted(r.doc_id for r in jobs.trusted_of(spark, str(tmp_path)).collect()) == [1, 5]
+
+
 def test_without_trusted_documents_plain_counts_decide(spark):
     documents = table(spark, [(1, prose(1, 50)), (1, prose(1, 50)), (2, "short"), (3, None)])
     assert [r.doc_id for r in keep_good(documents, documents.limit(0)).collect()] == [1, 1]
