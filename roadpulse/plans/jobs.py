@@ -27,7 +27,10 @@ from roadpulse.operators.slicing import run_slice, time_slice
 from roadpulse.plans import extract as X
 from roadpulse.plans import reports as P
 from roadpulse.plans import road_safety as S
+from roadpulse.plans.sightings import sightings_from_frames
+from roadpulse.plans.sweep import sweep
 from roadpulse.sources import scratch
+from roadpulse.sources.database import TableDatabase
 from roadpulse.sources.replica import ReplicaStore
 from roadpulse.sources.tables import in_ranges, read_parquet_table, read_tables, table_path
 from roadpulse.sources.topics import FileTopics, LandedLog
@@ -49,8 +52,8 @@ FLUSH_ROWS = 100
 SMALL_BATCHES = 4
 
 
-def _log(base_dir: str) -> LandedLog:
-    return LandedLog(table_path(base_dir, "topic_messages"))
+def _log(base_dir: str, name: str = "topic_messages") -> LandedLog:
+    return LandedLog(table_path(base_dir, name))
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -190,6 +193,33 @@ def table_scan(spark, base_dir):
     return in_ranges(_read(spark, base_dir, "vehicle_exterior_image"), "created_at", 8)
 
 
+def _database(spark, run) -> TableDatabase:
+    database = TableDatabase(spark, f"roadpulse_{run.rpartition('-')[2]}", f"{run}/tables")
+    database.create()
+    return database
+
+
+def create_tables(spark, base_dir):
+    """The database's tables as stored: made, loaded, and made again, which
+    changes nothing."""
+    database = _database(spark, scratch.new_run_dir(spark, "database"))
+    for name, rows in read_tables(spark, base_dir).items():
+        database.insert(name, rows)
+    database.create()
+    return database.report()
+
+
+def arrears_sightings_from_frames(spark, base_dir):
+    """Sightings that plates on replicated frames add to the stored ones."""
+    run = scratch.new_run_dir(spark, "frame-sightings")
+    database = _database(spark, run)
+    database.insert("arrears_detection", _read(spark, base_dir, "arrears_detection"))
+    new = sightings_from_frames(_log(base_dir, "frame_messages").read(spark), _read(spark, base_dir, "arrears_info"), database.table("arrears_detection"))
+    new = scratch.materialize(new, f"{run}/new")
+    database.insert("arrears_detection", new)
+    return new
+
+
 # ---------------------------------------------------------------- publishing
 
 def _decoded_messages(messages: DataFrame, table: str) -> DataFrame:
@@ -334,6 +364,27 @@ def replicate_orphan_replay(spark, base_dir):
     return rep.orphans(spark)
 
 
+def frame_topic_replication(spark, base_dir):
+    """Frames and sightings replicated together.  The two logs count their
+    positions apart; one stream reads both and its checkpoint keeps a position
+    for each.  A sighting waits until its frame has arrived."""
+    run, sightings = scratch.new_run_dir(spark, "frames"), ["arrears_detection", "missing_person_detection"]
+    tables = ("vehicle_exterior_image", *sightings)
+    rep = Replicator(ReplicaStore(f"{run}/replica"), tables, check_parents=True, parents=frozenset({"vehicle_exterior_image"}))
+    rep.initialize({t: spark.createDataFrame([], SPECS[t].schema) for t in tables})
+    both = _log(base_dir, "frame_messages").subscribe(spark).unionByName(_log(base_dir).subscribe(spark, sightings))
+    run_stream(both, rep, f"{run}/checkpoint")
+    return _as_rows(rep.replicas(spark))
+
+
+def replica_delete_sweep(spark, base_dir):
+    """Replica rows whose source row is gone, removed unless others need them."""
+    run = scratch.new_run_dir(spark, "delete-sweep")
+    rep = Replicator(ReplicaStore(f"{run}/replica"))
+    rep.initialize(read_tables(spark, base_dir, REPLICATED))
+    return sweep(spark, rep.store, spark.read.parquet(table_path(base_dir, "source_keys")), run)
+
+
 def stream_from_latest(spark, base_dir):
     """Replication of vehicle profiles that starts at a saved mark: the
     median position of the topic stands for "the newest message when the

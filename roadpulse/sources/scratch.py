@@ -68,6 +68,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes that the files under a folder take."""
+    fs, p = hadoop_fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = hadoop_fs(spark, path)
     out = fs.create(p, True)

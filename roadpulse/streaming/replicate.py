@@ -7,12 +7,14 @@ to the replicas table by table, parents first:
 2. set aside unparsable payloads and rows breaking a column rule
    (null key or mandatory column, enum, width, integer range);
 3. cut timestamps to whole seconds and narrow to the declared types;
-4. optionally check parent references against the parent replicas (frames
-   come from a side table); a version whose parent is missing waits in a
+4. optionally check parent references against the keys of the parent
+   replicas, or of side tables; a version whose parent is missing waits in a
    durable table and is retried in every later batch;
 5. append the newest accepted version of each folded key to the replica's
    changes.
 
+Tables that don't refer to each other are applied side by side.
+
 Replica rows remember the ``seq`` that wrote them, so a replayed batch or a
 stale message changes nothing, and the final tables do not depend on where
 batches split.  No row is dropped as late: there is no watermark, and the
@@ -21,12 +23,16 @@ order is the stream position, not the row's cursor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.catalog import REPLICATED, SPECS, TableSpec
+from roadpulse.catalog import REPLICATED, SPECS, Reference, TableSpec
 from roadpulse.functions.keys import fold_key
 from roadpulse.functions.messages import decode, distinct_messages, narrow
 from roadpulse.operators.constraints import ALL_RULES, violations
@@ -50,27 +56,26 @@ def prepare(log: DataFrame, spec: TableSpec, rules: tuple[str, ...] = ALL_RULES)
     return clean, bad
 
 
-def _with_parent_flags(rows: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+def _with_parent_flags(rows: DataFrame, references: list[Reference], known: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Adds ``_missing``: the reference columns whose non-null value matches
-    no parent key."""
-    out = rows
-    flags = []
-    for i, ref in enumerate(spec.references):
-        if ref.parent not in parents:
-            raise ValueError(f"{spec.name}.{ref.column} refers to {ref.parent}, which is neither "
-                             "replicated in this stream nor given as a side table")
-        # Only the parent keys this batch names: a semi-join against the batch's
-        # distinct references keeps both sides of the next join batch-sized, so
-        # the full parent key set is never shuffled per batch.
-        wanted = rows.select(fold_key(ref.column).alias("_want")).where(F.col("_want").isNotNull()).distinct()
-        keys = (parent_keys(parents[ref.parent], SPECS[ref.parent])
-                .join(wanted, F.col("_pk") == F.col("_want"), "left_semi")
-                .withColumnRenamed("_pk", f"_p{i}"))
+    no parent key.  ``known`` tells which of some folded keys a parent table
+    holds, so that both sides of the join are no larger than the batch."""
+    out, flags = rows, [F.lit(None).cast("string")]
+    for i, ref in enumerate(references):
+        keys = known(rows.select(fold_key(ref.column)), ref.parent).withColumnRenamed("_pk", f"_p{i}")
         out = out.join(keys, fold_key(ref.column) == F.col(f"_p{i}"), "left")
-        out = out.withColumn(f"_p{i}", F.col(f"_p{i}").isNotNull())
-        flags.append(F.when(F.col(ref.column).isNotNull() & ~F.col(f"_p{i}"), F.lit(ref.column)))
-    out = out.withColumn("_missing", F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array())
-    return out.drop(*[f"_p{i}" for i in range(len(spec.references))])
+        flags.append(F.when(F.col(ref.column).isNotNull() & F.col(f"_p{i}").isNull(), F.lit(ref.column)))
+    return out.select(*rows.columns, F.array_compact(F.array(*flags)).alias("_missing"))
+
+
+def generations(tables: tuple[str, ...]) -> list[list[str]]:
+    """The tables in groups: none refers to another of its own or a later group."""
+    out, rest = [], list(tables)
+    while rest:
+        ready = [t for t in rest if not {r.parent for r in SPECS[t].references} & (set(rest) - {t})]
+        out.append(ready)
+        rest = [t for t in rest if t not in ready]
+    return out
 
 
 def newer_than(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
@@ -84,7 +89,9 @@ def newer_than(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
 @dataclass
 class Replicator:
     """Applies message batches to a :class:`ReplicaStore`.  ``rules`` names
-    the column rules whose breach sets a row aside."""
+    the column rules whose breach sets a row aside.  With ``check_parents``,
+    rows wait for the parents they name; ``parents`` limits this to references
+    to some tables."""
 
     store: ReplicaStore
     tables: tuple[str, ...] = tuple(REPLICATED)
@@ -92,49 +99,59 @@ class Replicator:
     side_tables: dict[str, DataFrame] | None = None
     start_mark: int | None = None
     rules: tuple[str, ...] = ALL_RULES
+    parents: frozenset[str] | None = None
 
     def initialize(self, initial: dict[str, DataFrame]) -> None:
         """Start each replica as the given table (``_seq`` null)."""
         for t in self.tables:
             self.store.write_base(t, as_replica(initial[t], SPECS[t]))
 
-    def _parents(self, spark: SparkSession, spec: TableSpec) -> dict[str, DataFrame]:
-        """The tables that ``spec`` refers to, by name; of replicas the keys."""
-        replicated = {r.parent for r in spec.references} & set(self.tables)
-        return {**(self.side_tables or {}), **{t: self.store.keys(spark, t) for t in replicated}}
+    def _checked(self, spec: TableSpec) -> list[Reference]:
+        return [r for r in spec.references if self.check_parents and (self.parents is None or r.parent in self.parents)]
+
+    def _known(self, wanted: DataFrame, parent: str) -> DataFrame:
+        """Those of the ``wanted`` folded keys that a parent table holds (``_pk``)."""
+        if parent in self.tables:
+            return self.store.known(wanted, parent)
+        if parent not in (self.side_tables or {}):
+            raise ValueError(f"{parent} is neither replicated in this stream nor given as a side table")
+        return parent_keys(self.side_tables[parent], SPECS[parent]).join(wanted.toDF("_pk").distinct(), "_pk", "left_semi")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         log = batch.where(F.col("seq") > F.lit(self.start_mark)) if self.start_mark is not None else batch
         log = log.persist()
         try:
             present = {r["topic"] for r in log.groupBy("topic").count().collect()}
+            apply = inheritable_thread_target(log.sparkSession)(lambda t: self._apply_table(log, t, batch_id, t in present))
             quarantined = []
-            for t in self.tables:
-                s = SPECS[t]
-                waits = self.check_parents and bool(s.references)
-                waiting = self.store.waiting(spark, t, before_batch=batch_id) if waits else None
-                if t not in present and (waiting is None or waiting.isEmpty()):
-                    continue
-                clean, bad = prepare(log, s, self.rules)
-                quarantined.append(bad)
-                if waits:
-                    # Every version is checked, so an older one applies while a newer one waits.
-                    flagged = _with_parent_flags(clean.unionByName(waiting), s, self._parents(spark, s)).persist()
-                    clean = flagged.where(F.size("_missing") == 0).drop("_missing")
-                    still = newer_than(flagged.where(F.size("_missing") > 0), clean, s.key)
-                    self.store.write_waiting(t, batch_id, still.select(*s.names, "seq"))
-                self.store.append(t, batch_id, latest_per_key(clean, s.key, "seq"))
-                if waits:
-                    flagged.unpersist()
+            with ThreadPoolExecutor(max(1, len(self.tables))) as pool:
+                for group in generations(self.tables):
+                    quarantined += [bad for bad in pool.map(apply, group) if bad is not None]
             if quarantined:
-                q = quarantined[0]
-                for x in quarantined[1:]:
-                    q = q.unionByName(x)
-                self.store.write_quarantine(batch_id, q)
+                self.store.write_quarantine(batch_id, reduce(DataFrame.unionByName, quarantined))
         finally:
             log.unpersist()
 
+    def _apply_table(self, log: DataFrame, table: str, batch_id: int, present: bool) -> DataFrame | None:
+        """Apply a batch to one table; returns the messages set aside."""
+        s, spark = SPECS[table], log.sparkSession
+        checked = self._checked(s)
+        waiting = self.store.waiting(spark, table, before_batch=batch_id) if checked else None
+        if not present and (waiting is None or waiting.isEmpty()):
+            return None
+        clean, bad = prepare(log, s, self.rules)
+        if not checked:
+            self.store.append(table, batch_id, latest_per_key(clean, s.key, "seq"))
+            return bad
+        # Every version is checked, so an older one applies while a newer one waits.
+        flagged = _with_parent_flags(clean.unionByName(waiting), checked, self._known).persist()
+        clean = flagged.where(F.size("_missing") == 0).drop("_missing")
+        still = newer_than(flagged.where(F.size("_missing") > 0), clean, s.key)
+        self.store.write_waiting(table, batch_id, still.select(*s.names, "seq"))
+        self.store.append(table, batch_id, latest_per_key(clean, s.key, "seq"))
+        flagged.unpersist()
+        return bad
+
     def replica(self, spark: SparkSession, table: str) -> DataFrame:
         return self.store.read(spark, table).select(*SPECS[table].names)
 
@@ -144,20 +161,16 @@ class Replicator:
     def orphans(self, spark: SparkSession) -> DataFrame | None:
         """The newest message of each key that still waits for a parent:
         table_name, seq, pk, parent_table, parent_key."""
-        if not self.check_parents:
-            return None
         out = None
         for t in self.tables:
             s = SPECS[t]
-            if not s.references:
+            if not self._checked(s):
                 continue
-            parents = self._parents(spark, s)
             applied = self.store.read(spark, t).where(F.col(SEQ).isNotNull()).select(s.key, F.col(SEQ).alias("seq"))
             waiting = newer_than(latest_per_key(self.store.waiting(spark, t), s.key, "seq"), applied, s.key)
-            for ref in s.references:
-                keys = parent_keys(parents[ref.parent], SPECS[ref.parent])
-                miss = (waiting.where(F.col(ref.column).isNotNull())
-                        .join(keys, fold_key(ref.column) == F.col("_pk"), "left_anti")
+            for ref in self._checked(s):
+                named = waiting.where(F.col(ref.column).isNotNull())
+                miss = (named.join(self._known(named.select(fold_key(ref.column)), ref.parent), fold_key(ref.column) == F.col("_pk"), "left_anti")
                         .select(F.lit(t).alias("table_name"), "seq", F.col(s.key).alias("pk"),
                                 F.lit(ref.parent).alias("parent_table"), F.col(ref.column).alias("parent_key")))
                 out = miss if out is None else out.unionByName(miss)

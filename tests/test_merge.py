@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from roadpulse.catalog import SPECS
-from roadpulse.operators.merge import as_replica, latest_per_key, latest_per_key_window, merge, upsert
+from roadpulse.operators.merge import as_replica, latest_per_key, merge, upsert
 
 SPEC = SPECS["missing_person_info"]
 COLS = "missing_id string, missing_name string, missing_age int, missing_identity string, " \
@@ -39,8 +39,6 @@ def test_latest_per_key_matches_brute_force(spark):
     got = {r.missing_id.rstrip(" ").lower(): (r.seq, r.missing_id, r.missing_name)
            for r in latest_per_key(_changes(spark, rows), "missing_id").collect()}
     assert got == _brute_latest(rows)
-    by_window = {r.seq for r in latest_per_key_window(_changes(spark, rows), "missing_id").collect()}
-    assert by_window == {v[0] for v in got.values()}
 
 
 def _target(spark):

@@ -13,7 +13,7 @@ from roadpulse.catalog import SPECS
 from roadpulse.functions.messages import to_messages
 from roadpulse.operators.merge import merge
 from roadpulse.sources import scratch
-from roadpulse.sources.replica import ReplicaStore
+from roadpulse.sources.replica import BETWEEN, ReplicaStore, Run
 from roadpulse.sources.topics import FileTopics, LandedLog
 from roadpulse.streaming.replicate import Replicator, run_stream
 from tests.tables import make, make_all
@@ -114,12 +114,12 @@ def _state(spark, rep):
 
 
 def test_a_stop_while_a_batch_is_written_loses_nothing(spark):
-    rep = _started(spark, store={"compact_every": 2})
+    rep = _started(spark, store={"fan_out": 2})
     batches = [_trips(spark, (1, "T1", "a"), (2, "N1", "a")), _trips(spark, (3, "T2", "b")), _trips(spark, (4, "T1", "c"))]
     expect = {f"T{i}": "old" for i in range(20)}
     for number, (batch, new) in enumerate(zip(batches, [{"T1": "a", "N1": "a"}, {"T2": "b"}, {"T1": "c"}])):
         # A half-written folder, as a stop leaves it, does not count.
-        batch.limit(0).select("seq").write.parquet(half := rep.store._path("driving_session", "changes", number + 1))
+        batch.limit(0).select("seq").write.parquet(half := rep.store._path("driving_session", "rows", Run((number + 1) * BETWEEN, (number + 1) * BETWEEN).name))
         scratch.remove_own(spark, f"{half}/_SUCCESS")
         assert _state(spark, rep) == expect
         expect |= new
@@ -152,3 +152,45 @@ def test_positions_count_within_a_partition(spark):
     rep = _started(spark)
     rep.apply_batch(_trips(spark, (1, "N1", "a"), (1, "N2", "b")).withColumn("partition", F.when(F.col("payload").contains("N1"), 0).otherwise(1)), 0)
     assert {"N1": "a", "N2": "b"}.items() <= _state(spark, rep).items()
+
+
+def test_many_small_batches_never_rewrite_a_large_base(spark):
+    rep = _started(spark, store={"fan_out": 3})
+    rep.initialize({"driving_session": make(spark, "driving_session", [{"session_id": f"T{i}", "car_id": f"car {i * 7919}"} for i in range(20_000)])})
+    for number in range(10):
+        rep.apply_batch(_trips(spark, (number, f"T{number % 4}", f"b{number}")), number)
+    runs = rep.store.runs(spark, "driving_session")
+    assert runs[0] == Run(0, 0)
+    assert [(r.level, r.last - r.first) for r in runs[1:]] == [(2, 8 * BETWEEN), (0, 0)]
+    state = _state(spark, rep)
+    assert len(state) == 20_000 and [state[f"T{i}"] for i in range(5)] == ["b8", "b9", "b6", "b7", f"car {4 * 7919}"]
+
+
+def test_changes_as_large_as_the_base_are_merged_into_it(spark):
+    rep = _started(spark, store={"fan_out": 2})
+    for number in range(3):
+        rep.apply_batch(_trips(spark, *[(100 * number + i, f"N{i}", f"b{number}") for i in range(50)]), number)
+    assert [r.first for r in rep.store.runs(spark, "driving_session")] == [0, 3 * BETWEEN]
+    assert len(_state(spark, rep)) == 70
+
+
+def test_deleted_rows_stay_away_until_a_newer_message(spark):
+    rep = _started(spark, store={"fan_out": 2})
+    rep.apply_batch(_trips(spark, (5, "N1", "a")), 0)
+    for key in ("T1", "N1"):
+        state = rep.store.state(spark, "driving_session")
+        rep.store.remove("driving_session", state.where(F.col("session_id") == key))
+    assert not {"T1", "N1"} & set(_state(spark, rep))
+    wanted = spark.createDataFrame([("t1",), ("t2",), ("n1",), (None,)], "k string")
+    assert [r._pk for r in rep.store.known(wanted, "driving_session").collect()] == ["t2"]
+    rep.apply_batch(_trips(spark, (4, "N1", "older"), (6, "T1", "back")), 1)
+    assert "N1" not in _state(spark, rep) and _state(spark, rep)["T1"] == "back"
+    assert {r._pk for r in rep.store.known(wanted, "driving_session").collect()} == {"t1", "t2"}
+
+
+def test_a_parent_lookup_reads_only_the_buckets_of_the_named_keys(spark):
+    rep = _started(spark)
+    found = rep.store.known(spark.createDataFrame([("t1",)], "k string"), "driving_session")
+    assert found.count() == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: ")[1].split("]")[0]

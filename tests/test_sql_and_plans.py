@@ -17,6 +17,8 @@ from roadpulse.operators import references as R
 from roadpulse.plans import extract as X
 from roadpulse.plans import jobs
 from roadpulse.plans import reports as P
+from roadpulse.plans.sightings import NEW_SIGHTINGS_SQL
+from roadpulse.plans.sweep import STALE_ROWS_SQL
 from roadpulse.sources.tables import read_tables
 
 CASES = [
@@ -36,6 +38,8 @@ CASES = [
     ("topic_health_report", P.TOPIC_HEALTH_SQL),
     ("ocr_outcome_counts", E.OUTCOME_COUNTS_SQL),
     ("ocr_route_status", E.ROUTE_STATUS_SQL),
+    ("arrears_sightings_from_frames", NEW_SIGHTINGS_SQL),
+    ("replica_delete_sweep", STALE_ROWS_SQL),
 ]
 JOBS = {
     "enum_check": jobs.enum_check, "primary_key_check": jobs.primary_key_check,
@@ -47,6 +51,7 @@ JOBS = {
     "not_null_check": jobs.not_null_check, "range_check": jobs.range_check,
     "length_check": jobs.length_check, "topic_health_report": jobs.topic_health_report,
     "ocr_outcome_counts": jobs.ocr_outcome_counts, "ocr_route_status": jobs.ocr_route_status,
+    "arrears_sightings_from_frames": jobs.arrears_sightings_from_frames, "replica_delete_sweep": jobs.replica_delete_sweep,
 }
 
 
