@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (bpe, fingerprints, jaccard_join, line_chunks, packing, page_text, privacy, quality,
+from roadpulse.llm import (bpe, byte_model, fingerprints, jaccard_join, line_chunks, packing, page_text, privacy, quality,
                            substring_dedup, token_store)
 from roadpulse.llm.shared import tokenizer_json, tokenizer_path
 from roadpulse.sources import scratch
@@ -82,3 +82,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("row.doc_id", *map(number, ("email", "ip", "card", "phone")),
                        F.sha2(privacy.listed(F.col("found")), 256).alias("base_sha256"),
                        privacy.listed(F.concat("found", "telling")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every text is to a model that has learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return byte_model.score(documents_of(spark, base_dir), held_out)
