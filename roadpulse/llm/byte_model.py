@@ -30,6 +30,8 @@ ORDER = 5
 END, ZERO = 0xFF, 0xFE
 #: Text that a task holds and looks up at once.
 SLICE_BYTES = 16 << 20
+#: Text whose bytes are turned into keys at once.
+WORK_BYTES = 1 << 20
 #: Added to every word count of the plain word score.
 SMOOTHING = 0.1
 #: Keys of words are negative, those of bytes in context are not.
@@ -88,23 +90,32 @@ def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return keys, begin - ORDER * np.arange(n), -2 - (words.hashes() >> np.uint64(2)).astype(np.int64), words.first
 
 
+def _different(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different keys and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    start = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[start], np.add.reduceat(counts[order], start) if len(start) else counts
+
+
 def _counted(batches):
     """Each different key of a slice and how often texts to learn from hold it."""
     for batch in batches:
-        for row in range(len(batch)):
-            texts, held = batch.column("text")[row].values, np.array(batch.column("held_out")[row].as_py(), dtype=np.int64)
-            keys, begin, words, first = keys_of(texts.cast(pa.large_string()))
-            for found, ends in ((keys, np.append(begin, len(keys))), (words, first), (np.full(len(held), END_WORD), np.arange(len(held) + 1))):
-                # The lowest bit tells held-out texts apart, so one sort counts both.
-                both = (found << 1) | np.repeat(held, np.diff(ends))
-                both.sort()
-                start = np.flatnonzero(np.diff(both, prepend=both[:1] - 1))
-                n = np.where(both[start] & 1, 0, np.diff(start, append=len(both)))
-                key = both[start] >> 1
-                own = np.flatnonzero(np.diff(key, prepend=key[:1] - 1))
-                if len(own):
-                    number = np.full(len(own), batch.column("slice")[row].as_py())
-                    yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(key[own]), pa.array(np.add.reduceat(n, own))], ["slice", "key", "n"])
+        for number, texts, held in zip(*(batch.column(c) for c in ("slice", "text", "held_out"))):
+            parts = []
+            learns = ~np.array(held.as_py(), dtype=bool)
+            for at, some in row_slices(texts.values, WORK_BYTES):
+                keys, begin, words, first = keys_of(some)
+                own = learns[at:at + len(some)]
+                for found, ends in ((keys, np.append(begin, len(keys))), (words, first), (np.full(len(some), END_WORD), np.arange(len(some) + 1))):
+                    # The lowest bit tells texts to learn from apart, so one sort counts both.
+                    both = (found << 1) | np.repeat(own, np.diff(ends))
+                    both.sort()
+                    start = np.flatnonzero(np.diff(both, prepend=both[:1] - 1))
+                    both, n = both[start], np.diff(start, append=len(both))
+                    parts.append(_different(both >> 1, n * (both & 1)))
+            key, n = _different(*map(np.concatenate, zip(*parts)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), number.as_py())), pa.array(key), pa.array(n)], ["slice", "key", "n"])
 
 
 def _log_share(part: str, *others: str) -> Column:
@@ -172,7 +183,7 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         out = []
         end = value[np.searchsorted(key, END_WORD)]
         # Few texts at a time: only the slice's answers are held for all of them.
-        for at, some in row_slices(texts, 1 << 20):
+        for at, some in row_slices(texts, WORK_BYTES):
             contexts, begin, words, first = keys_of(some)
             counts = np.zeros(len(words) + 1)
             counts[:-1] = value[np.searchsorted(key, words)]
