@@ -28,10 +28,12 @@ from roadpulse.llm.words import Words, row_slices
 ORDER = 5
 #: Bytes that no UTF-8 text holds: the end of a text, and what stands for a zero byte.
 END, ZERO = 0xFF, 0xFE
-#: Text that a task holds and looks up at once.
-SLICE_BYTES = 16 << 20
+#: Text whose keys are looked up together, and the part of it in one row.
+SLICE_BYTES, ROW_BYTES = 48 << 20, 4 << 20
 #: Text whose bytes are turned into keys at once.
 WORK_BYTES = 1 << 20
+#: Keys that a task holds before it adds up equal ones.
+MOST_KEYS = 6_000_000
 #: Added to every word count of the plain word score.
 SMOOTHING = 0.1
 #: Keys of words are negative, those of bytes in context are not.
@@ -42,27 +44,19 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score
 
 
 def _slices(batches):
-    """Documents in slices of about `SLICE_BYTES` of text."""
-    part, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
-
-    def cut():
-        table = pa.Table.from_batches(waiting).combine_chunks()
-        for at, texts in row_slices(table["text"].chunk(0) if len(table) else pa.array([], pa.string()), SLICE_BYTES):
-            rows = table.slice(at, len(texts))
-            yield pa.RecordBatch.from_pydict({"slice": [(part << 32) + number + at], "doc_id": [rows["doc_id"].to_pylist()],
-                                              "held_out": [rows["held_out"].to_pylist()], "text": [texts.cast(pa.string())]},
+    """Documents in rows of at most `ROW_BYTES` of text (a longer text comes
+    alone), numbered by slices of about `SLICE_BYTES`."""
+    number, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for at, texts in row_slices(batch["text"], ROW_BYTES):
+            if size >= SLICE_BYTES:
+                number, size = number + 1, 0
+            size += texts.nbytes
+            rows = batch.slice(at, len(texts))
+            yield pa.RecordBatch.from_pydict({"slice": [number], "doc_id": [rows["doc_id"]], "held_out": [rows["held_out"]], "text": [texts.cast(pa.string())]},
                                              schema=pa.schema([("slice", pa.int64()), ("doc_id", pa.list_(pa.int64())),
                                                                ("held_out", pa.list_(pa.bool_())), ("text", pa.list_(pa.string()))]))
 
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= SLICE_BYTES:
-            yield from cut()
-            number, waiting, size = number + sum(map(len, waiting)), [], 0
-    if waiting:
-        yield from cut()
-
 
 def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The key of each byte in its context, and where each text's begin; the
@@ -98,24 +92,41 @@ def _different(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[start], np.add.reduceat(counts[order], start) if len(start) else counts
 
 
+def _keys_and_counts(texts: pa.Array, learns: np.ndarray):
+    """Different keys of some texts, by kind, and how often those to learn from hold them."""
+    keys, begin, words, first = keys_of(texts)
+    for found, ends in ((keys, np.append(begin, len(keys))), (words, first), (np.full(len(texts), END_WORD), np.arange(len(texts) + 1))):
+        # The lowest bit tells texts to learn from apart, so one sort counts both.
+        both = (found << 1) | np.repeat(learns, np.diff(ends))
+        both.sort()
+        start = np.flatnonzero(np.diff(both, prepend=both[:1] - 1))
+        both, n = both[start], np.diff(start, append=len(both))
+        yield both >> 1, n * (both & 1)
+
+
 def _counted(batches):
-    """Each different key of a slice and how often texts to learn from hold it."""
+    """The different keys of each slice, each with its count.  Rows of a slice
+    that another task reads may name a key again."""
+    slice_, parts = None, []
+
+    def summed():
+        return [_different(*map(np.concatenate, zip(*parts)))] if parts else []
+
+    def out():
+        for key, n in summed():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), slice_)), pa.array(key), pa.array(n)], ["slice", "key", "n"])
+
     for batch in batches:
         for number, texts, held in zip(*(batch.column(c) for c in ("slice", "text", "held_out"))):
-            parts = []
+            if number.as_py() != slice_:
+                yield from out()
+                slice_, parts = number.as_py(), []
             learns = ~np.array(held.as_py(), dtype=bool)
             for at, some in row_slices(texts.values, WORK_BYTES):
-                keys, begin, words, first = keys_of(some)
-                own = learns[at:at + len(some)]
-                for found, ends in ((keys, np.append(begin, len(keys))), (words, first), (np.full(len(some), END_WORD), np.arange(len(some) + 1))):
-                    # The lowest bit tells texts to learn from apart, so one sort counts both.
-                    both = (found << 1) | np.repeat(own, np.diff(ends))
-                    both.sort()
-                    start = np.flatnonzero(np.diff(both, prepend=both[:1] - 1))
-                    both, n = both[start], np.diff(start, append=len(both))
-                    parts.append(_different(both >> 1, n * (both & 1)))
-            key, n = _different(*map(np.concatenate, zip(*parts)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), number.as_py())), pa.array(key), pa.array(n)], ["slice", "key", "n"])
+                parts += _keys_and_counts(some, learns[at:at + len(some)])
+            if sum(len(key) for key, _ in parts) > MOST_KEYS:
+                parts = summed()
+    yield from out()
 
 
 def _log_share(part: str, *others: str) -> Column:
@@ -125,14 +136,14 @@ def _log_share(part: str, *others: str) -> Column:
 def predictions(counts: DataFrame) -> DataFrame:
     """The log10 probability of every byte in its context: key, value.
 
-    `counts` (key, n) tells how often each followed its context; 0 for those
-    that are only asked for.  Contexts are taken from the empty one upwards,
+    `counts` (key, n) tells how often each followed its longest context, each
+    key once; 0 for those that are only asked for.  Contexts are taken from the empty one upwards,
     and each table holds what the next needs of it: whether the byte is known
     there, and else the probability that shorter contexts leave for it.
     """
     shorter = None
     for order in range(ORDER + 1):
-        here = counts.groupBy(F.col("key").bitwiseAND((256 << 8 * order) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        here = counts if order == ORDER else counts.groupBy(F.col("key").bitwiseAND((256 << 8 * order) - 1).alias("key")).agg(F.sum("n").alias("n"))
         same_context = Window.partitionBy(F.shiftright("key", 8))
         seen = F.col("n") > 0
         if shorter is None:
@@ -178,21 +189,17 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
         key, value = (found[c].to_numpy() for c in ("key", "value"))
         order = np.argsort(key)
         key, value = key[order], value[order]
-        row = own.combine_chunks().to_batches()[0]
-        ids, held, texts = (row.column(c)[0].values for c in ("doc_id", "held_out", "text"))
-        out = []
-        end = value[np.searchsorted(key, END_WORD)]
-        # Few texts at a time: only the slice's answers are held for all of them.
-        for at, some in row_slices(texts, WORK_BYTES):
-            contexts, begin, words, first = keys_of(some)
-            counts = np.zeros(len(words) + 1)
-            counts[:-1] = value[np.searchsorted(key, words)]
-            sums = [np.append(0, np.cumsum(x[:-1])) for x in (counts > 0, np.log10((counts + SMOOTHING) / room))]
-            known, base = (s[first[1:]] - s[first[:-1]] for s in sums)
-            out.append(pa.table({
-                "doc_id": ids.slice(at, len(some)), "held_out": held.slice(at, len(some)), "n_tokens": np.diff(first) + 1,
-                "n_known": known.astype(np.int64) + int(end > 0), "base_score": base + np.log10((end + SMOOTHING) / room),
-                "score": np.add.reduceat(value[np.searchsorted(key, contexts)], begin)}))
+        end, out = value[np.searchsorted(key, END_WORD)], []
+        for ids, held, texts in zip(*(own[c] for c in ("doc_id", "held_out", "text"))):
+            for at, some in row_slices(texts.values, WORK_BYTES):
+                contexts, begin, words, first = keys_of(some)
+                counts = value[np.searchsorted(key, words)]
+                sums = [np.append(0, np.cumsum(x)) for x in (counts > 0, np.log10((counts + SMOOTHING) / room))]
+                known, base = (s[first[1:]] - s[first[:-1]] for s in sums)
+                out.append(pa.table({
+                    "doc_id": ids.values.slice(at, len(some)), "held_out": held.values.slice(at, len(some)), "n_tokens": np.diff(first) + 1,
+                    "n_known": known.astype(np.int64) + int(end > 0), "base_score": base + np.log10((end + SMOOTHING) / room),
+                    "score": np.add.reduceat(value[np.searchsorted(key, contexts)], begin)}))
         return pa.concat_tables(out)
 
     result = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(scored, SCORES)

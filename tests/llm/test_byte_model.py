@@ -42,6 +42,8 @@ def log_probability(text, followers):
 @pytest.mark.parametrize("slice_bytes", [2_000, 16 << 20])
 def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(byte_model, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(byte_model, "ROW_BYTES", slice_bytes // 2)
+    monkeypatch.setattr(byte_model, "MOST_KEYS", slice_bytes // 4)
     texts = [prose(s, 120, 90) for s in range(12)] + [t if t is None else t[:300] for t in ODD_TEXTS] + ["New words: zymurgy ÿ!", "A a A"]
     learnt = [t for i, t in enumerate(texts) if i % 3]
     followers, words = collections.defaultdict(collections.Counter), collections.Counter()
