@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.shared import written
+from roadpulse.llm.shared import bytes_of, written
 from roadpulse.llm.words import Words, row_slices
 
 #: Longest context, in bytes.  With the byte that follows it must fit in 63 bits.
@@ -29,7 +29,7 @@ ORDER = 5
 #: Bytes that no UTF-8 text holds: the end of a text, and what stands for a zero byte.
 END, ZERO = 0xFF, 0xFE
 #: Text whose keys are looked up together, and the part of it in one row.
-SLICE_BYTES, ROW_BYTES = 48 << 20, 4 << 20
+SLICE_BYTES, ROW_BYTES = 64 << 20, 4 << 20
 #: Text whose bytes are turned into keys at once.
 WORK_BYTES = 1 << 20
 #: Keys that a task holds before it adds up equal ones.
@@ -176,13 +176,18 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     whole.  With nothing to learn from, all bytes are equally likely.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("string").alias("text"))
+    # A task that reads less than a slice would ask for the same keys as others do.
+    if size := bytes_of(documents):
+        rows = rows.coalesce(1 + size // SLICE_BYTES)
     slices = written(rows.mapInArrow(_slices, SLICES), "text-slices")
-    asked = written(slices.select("slice", "held_out", "text").mapInArrow(_counted, "slice long, key long, n long"), "context-counts")
+    # Each key with the slices that ask for it, in lists of a bounded length.
+    asked = written(slices.select("slice", "held_out", "text").mapInArrow(_counted, "slice long, key long, n long")
+                    .groupBy("key", F.shiftright("slice", 42)).agg(F.sum("n").alias("n"), F.collect_list("slice").alias("slices")), "context-counts")
     totals = written(asked.groupBy("key").agg(F.sum("n").alias("n")), "context-totals")
     words = totals.where("key < 0")
     n, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    values = words.select("key", F.col("n").cast("double").alias("value")).union(predictions(totals.where("key >= 0")))
-    answers = asked.select("slice", "key").join(values, "key")
+    values = words.select("key", F.col("n").cast("double").alias("value")).union(predictions(totals.where("key >= 0")).select("key", F.col("value").cast("float").cast("double")))
+    answers = asked.select("key", "slices").join(values, "key").select(F.explode("slices").alias("slice"), "key", "value")
     room = n + SMOOTHING * (kinds + 1)
 
     def scored(own: pa.Table, found: pa.Table) -> pa.Table:
