@@ -29,11 +29,13 @@ ORDER = 5
 #: Bytes that no UTF-8 text holds: the end of a text, and what stands for a zero byte.
 END, ZERO = 0xFF, 0xFE
 #: Text whose keys are looked up together, and the part of it in one row.
-SLICE_BYTES, ROW_BYTES = 64 << 20, 4 << 20
+SLICE_BYTES, ROW_BYTES = 40 << 20, 2 << 20
 #: Text whose bytes are turned into keys at once.
 WORK_BYTES = 1 << 20
 #: Keys that a task holds before it adds up equal ones.
-MOST_KEYS = 6_000_000
+MOST_KEYS = 3_000_000
+#: Keys in one Arrow batch.
+BATCH = 50_000
 #: Added to every word count of the plain word score.
 SMOOTHING = 0.1
 #: Keys of words are negative, those of bytes in context are not.
@@ -114,7 +116,9 @@ def _counted(batches):
 
     def out():
         for key, n in summed():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), slice_)), pa.array(key), pa.array(n)], ["slice", "key", "n"])
+            for at in range(0, len(key), BATCH):
+                some = pa.array(key[at:at + BATCH])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), slice_)), some, pa.array(n[at:at + BATCH])], ["slice", "key", "n"])
 
     for batch in batches:
         for number, texts, held in zip(*(batch.column(c) for c in ("slice", "text", "held_out"))):
@@ -124,8 +128,8 @@ def _counted(batches):
             learns = ~np.array(held.as_py(), dtype=bool)
             for at, some in row_slices(texts.values, WORK_BYTES):
                 parts += _keys_and_counts(some, learns[at:at + len(some)])
-            if sum(len(key) for key, _ in parts) > MOST_KEYS:
-                parts = summed()
+                if sum(len(key) for key, _ in parts) > MOST_KEYS:
+                    parts = summed()
     yield from out()
 
 

@@ -68,4 +68,4 @@ def test_odd_tables(spark):
     assert byte_model.score(table(spark, []), F.lit(True)).count() == 0
     rows = byte_model.score(table(spark, [(None, "a"), (1, "a"), (1, "a")]), F.lit(True)).collect()
     assert [(r.doc_id, r.n_known, r.train_tokens) for r in sorted(rows, key=lambda r: r.doc_id or 0)] == [(None, 0, 0), (1, 0, 0), (1, 0, 0)]
-    assert {round(r.score, 9) for r in rows} == {round(-3 * math.log10(256), 9)}
+    assert [r.score for r in rows] == pytest.approx([-3 * math.log10(256)] * 3)
