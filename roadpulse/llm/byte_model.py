@@ -29,7 +29,7 @@ ORDER = 5
 #: Bytes that no UTF-8 text holds: the end of a text, and what stands for a zero byte.
 END, ZERO = 0xFF, 0xFE
 #: Text whose keys are looked up together, and the part of it in one row.
-SLICE_BYTES, ROW_BYTES = 40 << 20, 2 << 20
+SLICE_BYTES, ROW_BYTES = 24 << 20, 2 << 20
 #: Text whose bytes are turned into keys at once.
 WORK_BYTES = 1 << 20
 #: Keys that a task holds before it adds up equal ones.
