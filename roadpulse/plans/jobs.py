@@ -47,7 +47,7 @@ LEDGER_START = "2025-03-01 00:00:00"
 LEDGER_RUNS = ("2025-03-08 00:00:00", "2025-03-22 00:00:30", "2025-03-29 00:00:00")
 EARLY_TRIPS_BEFORE = "2025-03-02 00:00:00"
 ENRICH_NOW = "2025-03-30 00:00:00"
-FLUSH_ROWS = 100
+FLUSH_ROWS, FLUSH_INTERVAL = 100, "1 second"
 #: Batches that come in small before the rest of a log is drained in large ones.
 SMALL_BATCHES = 4
 
@@ -426,15 +426,24 @@ def stream_resume(spark, base_dir):
 
 
 def stream_batched_flush(spark, base_dir):
-    """Replicate drowsiness records: the first in batches of at most
-    FLUSH_ROWS rows, the backlog behind them in large ones."""
-    table = "drowsy_drive"
-    run, topics, add_rest = _staged(spark, base_dir, table, FLUSH_ROWS, "flush")
+    """Replicate drowsiness records in batches of at most FLUSH_ROWS rows, one
+    begun every FLUSH_INTERVAL."""
+    return flushed(spark, base_dir, "drowsy_drive", FLUSH_ROWS, FLUSH_INTERVAL)
+
+
+def flushed(spark, base_dir, table, rows_per_batch, interval):
+    """The replica of a table whose topic arrives in batches bounded by rows
+    (None: all at once) and begun at an interval."""
+    run = scratch.new_run_dir(spark, "flush")
+    topics = _log(base_dir).stage(spark, f"{run}/topics", rows_per_batch, [table])
     rep = Replicator(ReplicaStore(f"{run}/replica"), (table,))
     rep.initialize(read_tables(spark, base_dir, [table]))
-    run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1), rep, f"{run}/checkpoint")
-    add_rest()
-    run_stream(topics.subscribe(spark, [table], max_files_per_trigger=1000), rep, f"{run}/checkpoint")
+    stream = topics.subscribe(spark, [table], max_files_per_trigger=1 if rows_per_batch else None)
+    query = run_stream(stream, rep, f"{run}/checkpoint", available_now=False, interval=interval)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return rep.replica(spark, table)
 
 
@@ -567,9 +576,9 @@ def ocr_outcome_counts(spark, base_dir):
 
 
 def mark_processed(spark, base_dir):
-    run = scratch.new_run_dir(spark, "mark-processed")
-    out = E.mark_processed(_images(spark, base_dir), E.successful_ids(_responses(spark, base_dir)), ENRICH_NOW)
-    return scratch.materialize(out, f"{run}/images")
+    queue = E.FrameQueue(_images(spark, base_dir), f"{scratch.new_run_dir(spark, 'mark-processed')}/marks")
+    queue.mark(E.successful_ids(_responses(spark, base_dir)), ENRICH_NOW)
+    return queue.frames()
 
 
 def image_queue_summary(spark, base_dir):

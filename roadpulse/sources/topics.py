@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,27 +46,37 @@ class FileTopics:
     root: str
     max_rows_per_file: int | None = None
 
+    @property
+    def _mark(self) -> str:
+        return f"{self.root.rstrip('/')}.position"
+
     def _last_seq(self, spark: SparkSession) -> int:
-        if not scratch.exists(spark, self.root):
-            return 0
-        v = spark.read.schema(LOG_SCHEMA).parquet(self.root).agg(F.max("seq")).first()[0]
-        return int(v or 0)
+        """The position of the newest message, as the last publish noted it.
+        Only if that one was cut off is it looked up among its own messages."""
+        state, _, position = (scratch.read_text(spark, self._mark) or "open 0").partition(" ")
+        if state == "closed" or not scratch.exists(spark, self.root):
+            return int(position)
+        later = spark.read.schema(LOG_SCHEMA).parquet(self.root).where(F.col("seq") > int(position))
+        return int(later.agg(F.max("seq")).first()[0] or position)
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Append ``(topic, key, value)`` rows; each gets a position after all
-        earlier messages.  Returns the new messages as read back."""
-        spark = messages.sparkSession
+        earlier messages.  Returns the new messages as read back.  One publisher
+        writes to a log at a time."""
+        spark, written = messages.sparkSession, Observation()
         base = self._last_seq(spark)
         out = messages.select(
             (F.lit(base + 1) + F.monotonically_increasing_id()).alias("seq"),
             F.col("topic"), F.col("key"),
             F.localtimestamp().cast("timestamp_ntz").alias("published_at"),
             F.col("value").alias("payload"),
-        )
+        ).observe(written, F.max("seq").alias("last"))
         w = out.write.mode("append").partitionBy("topic")
         if self.max_rows_per_file:
             w = w.option("maxRecordsPerFile", self.max_rows_per_file)
+        scratch.write_text(spark, self._mark, f"open {base}")
         w.parquet(self.root)
+        scratch.write_text(spark, self._mark, f"closed {written.get['last'] or base}")
         return self.read(spark).where(F.col("seq") > base)
 
     def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from tables import make, make_all
 
 from roadpulse.catalog import SPECS
 from roadpulse.operators.references import with_dangling
+from roadpulse.plans import jobs
 from roadpulse.plans.extract import RunLedger, run_from_ledger
-from roadpulse.sources.jdbc import duplicate_key_sql
+from roadpulse.sources.jdbc import DerbyDatabase, column_ddl, dialect_of, read_jdbc, upsert_jdbc
+from roadpulse.sources.scratch import write_text
 from roadpulse.sources.tables import in_ranges
 from roadpulse.sources.topics import FileTopics, LandedLog
+from tests.tables import make, make_all
 
 
 def at(text: str) -> dt.datetime:
@@ -67,6 +70,46 @@ def test_each_dangling_reference_of_a_row_is_named(spark):
         "1": [], "2": [("car_plate_number", "P2"), ("image_id", "I2")], "3": [("car_plate_number", "P2")]}
 
 
-def test_keyed_write_for_mariadb():
-    sql = duplicate_key_sql(SPECS["missing_person_info"], "t", "s")
-    assert sql.startswith("INSERT INTO t (`missing_id`, `missing_name`") and "FROM s ON DUPLICATE KEY UPDATE `missing_id` = VALUES(`missing_id`)" in sql
+def test_statements_for_mariadb():
+    spec, dialect = SPECS["missing_person_info"], dialect_of("jdbc:mariadb://db/cars")
+    assert column_ddl(spec, dialect) == (
+        "`missing_id` VARCHAR(64), `missing_name` LONGTEXT, `missing_age` INT, `missing_identity` LONGTEXT, "
+        "`registered_at` DATETIME(6), `updated_at` DATETIME(6), `missing_location` LONGTEXT")
+    sql = dialect.keyed_write(spec, "missing_person_info", "stage")
+    assert sql.startswith("INSERT INTO missing_person_info (`missing_id`, `missing_name`, ") and "FROM stage ON DUPLICATE KEY UPDATE " in sql
+    assert sql.endswith("`missing_location` = VALUES(`missing_location`)") and '"' not in sql
+    assert dialect_of("jdbc:derby:x") is not dialect
+
+
+def test_two_writers_of_a_table_do_not_meet(spark, tmp_path):
+    spec, db = SPECS["missing_person_info"], DerbyDatabase(f"{tmp_path}/db")
+    db.create_table(spark, spec)
+
+    def write(k):
+        upsert_jdbc(make(spark, spec.name, [{"missing_id": f"m{k}", "missing_name": "n" * 300, "missing_age": k}, {"missing_id": "Both"}]), spec, db.url)
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(write, range(2)))
+    write(0)
+    rows = {r.missing_id: r.missing_age for r in read_jdbc(spark, spec, db.url).collect()}
+    assert rows == {"m0": 0, "m1": 1, "Both": None}
+
+
+def test_publishing_notes_where_the_log_ends(spark, tmp_path):
+    topics = FileTopics(f"{tmp_path}/topics")
+    message = spark.createDataFrame([("t", "k", "{}")], "topic string, key string, value string")
+    last = [topics.publish(message).first().seq for _ in range(2)]
+    assert last[0] < last[1] and topics._last_seq(spark) == last[1]
+    # A publish that was cut off after it had written: its messages are found again.
+    write_text(spark, topics._mark, f"open {last[0]}")
+    assert topics._last_seq(spark) == last[1]
+    assert topics.publish(message.limit(0)).count() == 0 and topics.publish(message).first().seq > last[1]
+
+
+def test_batch_size_does_not_change_the_replica(spark, tmp_path):
+    make(spark, "drowsy_drive", [{"drowsy_id": "d0", "session_id": "s"}]).write.parquet(f"{tmp_path}/drowsy_drive.parquet")
+    log = [(n, "drowsy_drive", None, f'{{"drowsy_id":"{"dD"[n % 2]}{n % 3}","session_id":"s","head_drop":{n}}}') for n in range(6)]
+    spark.createDataFrame(log, "seq long, topic string, published_at timestamp_ntz, payload string").coalesce(1).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    for rows, interval in ((1, "1 second"), (100, "200 milliseconds"), (None, "1 second")):
+        replica = jobs.flushed(spark, str(tmp_path), "drowsy_drive", rows, interval)
+        assert sorted((r.drowsy_id, r.head_drop) for r in replica.collect()) == [("D0", 3), ("D2", 5), ("d1", 4)]
