@@ -24,30 +24,21 @@ def parent_keys(parent: DataFrame, spec: TableSpec) -> DataFrame:
     return parent.select(fold_key(spec.key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
 
 
-def split_references(child: DataFrame, ref: Reference, parent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, orphans) of one reference.  A null reference is valid."""
-    pspec = SPECS[ref.parent]
-    keys = parent_keys(parent, pspec)
-    c = F.col(ref.column)
-    with_k = child.withColumn("_rk", fold_key(c))
-    # Dangling values first: distinct references (aggregated before the
-    # shuffle) that name no parent.  Child rows are then filtered against
-    # this set, so a hot reference never lands whole in one join task.
-    dangling = (with_k.where(c.isNotNull()).select("_rk").distinct()
-                .join(keys, F.col("_rk") == F.col("_pk"), "left_anti"))
-    orphans = with_k.join(dangling, "_rk", "left_semi").drop("_rk")
-    valid = with_k.join(dangling, "_rk", "left_anti").drop("_rk")
-    return valid, orphans
-
-
-def with_dangling(spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
+def with_dangling(spec: TableSpec, tables: dict[str, DataFrame],
+                  keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """A child table's rows with ``dangling``: the references of each row
-    (column_name, ref_value as stored) that name no parent."""
+    (column_name, ref_value as stored) that name no parent.
+
+    Values that name no parent are found first, from keys alone, and are few.
+    ``keep`` may store them under a name: with their size known, Spark sends
+    them to the rows, and neither payloads nor the rows of a parent that a third
+    of them name are shuffled."""
     out = tables[spec.name]
     found = []
     for i, ref in enumerate(spec.references):
         named = out.select(fold_key(ref.column).alias(f"_d{i}")).where(F.col(f"_d{i}").isNotNull()).distinct()
         missing = named.join(parent_keys(tables[ref.parent], SPECS[ref.parent]), F.col(f"_d{i}") == F.col("_pk"), "left_anti")
+        missing = keep(missing.select(f"_d{i}"), f"{spec.name}-{ref.column}")
         out = out.join(missing, fold_key(ref.column) == F.col(f"_d{i}"), "left")
         found.append(F.when(F.col(f"_d{i}").isNotNull(), F.struct(F.lit(ref.column).alias("column_name"), F.col(ref.column).alias("ref_value"))))
     return out.select(*spec.names, F.array_compact(F.array(*found)).alias("dangling"))

@@ -138,7 +138,7 @@ def foreign_key_check(spark, base_dir):
     orphans = []
     for s in SPECS.values():
         if s.references:
-            rows = R.with_dangling(s, tables).withColumn("valid", F.size("dangling") == 0)
+            rows = R.with_dangling(s, tables, lambda df, name: scratch.materialize(df, f"{run}/dangling/{name}")).withColumn("valid", F.size("dangling") == 0)
             rows.write.partitionBy("valid").parquet(f"{run}/{s.name}")
             orphans.append(R.orphan_references(spark.read.schema(rows.schema).parquet(f"{run}/{s.name}").where("not valid"), s))
     return _union(orphans)
