@@ -1,8 +1,7 @@
-"""Bounded, typed reads of database tables (Parquet landing or JDBC)."""
+"""Bounded, typed reads of landed database tables."""
 
 from __future__ import annotations
 
-import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,40 +36,3 @@ def in_ranges(df: DataFrame, column: str, n: int) -> DataFrame:
     c, bounds = F.col(column), [ts_literal(low + (high - low) * k / n) for k in range(1, n)]
     parts = [df.where(c.isNull() | (c < bounds[0])), *(df.where((c >= a) & (c < b)) for a, b in zip(bounds, bounds[1:])), df.where(c >= bounds[-1])]
     return reduce(DataFrame.union, parts)
-
-
-def read_jdbc_table(spark: SparkSession, spec: TableSpec, url: str, properties: dict[str, str] | None = None,
-                    split_column: str | None = None, num_splits: int | None = None,
-                    bounds: tuple[object, object] | None = None) -> DataFrame:
-    """Read one table over JDBC with its declared schema.
-
-    With ``split_column`` and ``num_splits`` the read runs as parallel range
-    queries; Spark's JDBC source puts rows whose split column is null in the
-    first range, so none is lost or repeated.  ``bounds`` default to the
-    column's min and max, fetched by one small query.
-    """
-    props = dict(properties or {})
-    table = props.pop("dbtable", spec.name)
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    reader = reader.option("preferTimestampNTZ", "true")
-    for k, v in props.items():
-        reader = reader.option(k, v)
-    if split_column and num_splits and num_splits > 1:
-        if bounds is None:
-            b = (spark.read.format("jdbc").option("url", url)
-                 .option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}")
-                 .option("preferTimestampNTZ", "true").options(**props).load().first())
-            bounds = (b["LO"] if "LO" in b else b["lo"], b["HI"] if "HI" in b else b["hi"])
-        lo, hi = bounds
-        if lo is not None and hi is not None:
-            if isinstance(lo, _dt.datetime):
-                lo, hi = lo.isoformat(sep=" "), (hi + _dt.timedelta(seconds=1)).isoformat(sep=" ")
-            else:
-                hi = hi + 1
-            reader = (reader.option("partitionColumn", split_column).option("lowerBound", str(lo))
-                      .option("upperBound", str(hi)).option("numPartitions", str(num_splits)))
-    df = reader.load()
-    # Databases may report upper-case names; map them back by case-insensitive match.
-    by_lower = {c.lower(): c for c in df.columns}
-    df = df.select(*[df[by_lower[n.lower()]].alias(n) for n in spec.names])
-    return read_as_declared(df, spec)
