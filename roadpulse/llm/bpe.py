@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.shared import CachedEncoder, texts_of
+from roadpulse.llm.shared import PieceEncoder
 
 ROUND_TRIP = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -177,10 +177,10 @@ def encode_and_decode(documents: DataFrame, definition: str) -> DataFrame:
 
     def transduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, decoder = StreamingBpe(shared.value), TextDecoder(shared.value)
-        encoder = CachedEncoder(lambda pieces: map(bpe.encode, pieces))
+        encoder = PieceEncoder(lambda pieces: (np.frombuffer(bpe.encode(p), "<u4") for p in pieces))
         for batch in batches:
             counts, ids_sums, text_sums = [], [], []
-            for ids in encoder(texts_of(batch, "text")):
+            for ids in encoder(batch.column("text")):
                 text_sum = hashlib.sha256()
                 for part in decoder.decode(np.frombuffer(ids, "<u4")):
                     text_sum.update(part.encode())

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.shared import library_encoder, texts_of, written
+from roadpulse.llm.shared import library_encoder, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int"
 PLAN = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
@@ -37,7 +37,7 @@ def cut_pieces(documents: DataFrame, definition: str, end_id: int, capacity: int
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(texts_of(batch, "text"))):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text"))):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]

@@ -4,13 +4,15 @@ and Arrow rows."""
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.words import row_slices, span_hashes
 from roadpulse.sources import scratch
 
 #: A side is broadcast only if the rows it holds, as written to Parquet, take
@@ -54,68 +56,90 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-class CachedEncoder:
+class PieceEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
     A text is cut before every space that follows a visible character; no
-    token crosses such a place, so each distinct piece is encoded once and
-    looked up afterwards.  The memory is emptied when it holds `room` pieces,
-    which changes speed only.
+    token crosses such a place.  All pieces of a few megabytes of text are
+    hashed at once, each different one is encoded once, and the ids are gathered
+    from there without a loop over pieces.  The memory is emptied when it holds
+    `room` pieces, which changes speed only.
     """
 
-    SPACES = re.compile(r"\s |^ ")
-    CUT = re.compile(r"(?<=\S)(?= )")
+    #: The first bytes of characters that may be white space outside ASCII.
+    WIDE_SPACES = ((0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], room: int = 150_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], room: int = 400_000):
         self.encode, self.room = encode, room
-        self.opening: dict[str, bytes] = {}
-        self.inner: dict[str, bytes] = {}
-
-    def _fill(self, known: dict[str, bytes], pieces: set[str], prefix: str) -> None:
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > self.room:
-            known.clear()
-            new = list(pieces)
-        known.update(zip(new, self.encode([prefix + p for p in new])))
-
-    def __call__(self, texts: list[str]) -> Iterable[bytes]:
-        """Yields the ids of each text, in order."""
-        at = 0
-        while at < len(texts):
-            stop, chars = at, 0
-            while stop < len(texts) and (stop == at or chars + len(texts[stop]) <= 1_000_000):
-                chars += len(texts[stop])
-                stop += 1
-            plain, cut = [], []
-            for text in texts[at:stop]:
-                simple = not self.SPACES.search(text)
-                plain.append(simple)
-                cut.append(text.split(" ") if simple else self.CUT.split(text))
-            self._fill(self.opening, {p for parts, simple in zip(cut, plain) for p in (parts[:1] if simple else parts)}, "")
-            self._fill(self.inner, {p for parts, simple in zip(cut, plain) if simple for p in parts[1:]}, " ")
-            for parts, simple in zip(cut, plain):
-                if simple:
-                    yield self.opening[parts[0]] + b"".join(map(self.inner.__getitem__, parts[1:]))
-                else:
-                    yield b"".join(map(self.opening.__getitem__, parts))
-            at = stop
-
-
-def library_encoder(definition: str) -> CachedEncoder:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begin = self.size = np.zeros(0, np.int64)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where a space follows a visible character.  A character that shares
+        its first bytes with a wide space counts as one: fewer cuts do no harm."""
+        before = data[:-1]
+        visible = (before > 0x20) & (before != 0x7F)
+        for first, second in self.WIDE_SPACES:
+            at = np.flatnonzero((before[:-1] == first) & (before[1:] == second))
+            last = at + (1 if first < 0xE0 else 2)
+            visible[last[last < len(visible)]] = False
+        return np.flatnonzero(visible & (data[1:] == 0x20)) + 1
+
+    def _learn(self, hashes: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> None:
+        if len(self.known) > self.room:
+            self._forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
+        found, first = np.unique(hashes[new], return_index=True)
+        if not len(found):
+            return
+        ids = list(self.encode(pieces(new[first])))
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4", int(size.sum())))
+        known = np.append(self.known, found)
+        order = np.argsort(known, kind="stable")
+        self.known, self.begin, self.size = known[order], np.append(self.begin, begin)[order], np.append(self.size, size)[order]
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """Yields the ids of each text, in order; null texts are empty."""
+        for _, some in row_slices(texts):
+            ends = np.frombuffer(some.buffers()[1], np.int64)[some.offset:some.offset + len(some) + 1]
+            raw = some.buffers()[2]
+            data = np.frombuffer(raw, np.uint8)[ends[0]:ends[-1]] if raw is not None else np.zeros(0, np.uint8)
+            ends = ends - ends[0]
+            if not len(data):
+                yield from [b""] * len(some)
+                continue
+            start = np.union1d(ends[:-1][np.diff(ends) > 0], self._cuts(data))
+            stop = np.append(start[1:], len(data))
+            hashes = span_hashes(data, start, stop)
+            self._learn(hashes, lambda at: [data[a:b].tobytes().decode() for a, b in zip(start[at], stop[at])])
+            place = np.searchsorted(self.known, hashes)
+            size = self.size[place]
+            after = np.cumsum(size)
+            ids = self.ids[np.repeat(self.begin[place] - after + size, size) + np.arange(after[-1])]
+            limits = np.append(0, after)[np.searchsorted(start, ends)]
+            for a, b in zip(limits, limits[1:]):
+                yield ids[a:b].tobytes()
+
+
+def library_encoder(definition: str) -> PieceEncoder:
     """An encoder that asks the tokenizers library for each distinct piece."""
-    import numpy as np
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> Iterable[bytes]:
+    def encode(pieces: list[str]) -> Iterator[list[int]]:
         for at in range(0, len(pieces), 20_000):
-            for got in tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False):
-                yield np.array(got.ids, dtype="<u4").tobytes()
+            yield from (got.ids for got in tokenizer.encode_batch_fast(pieces[at:at + 20_000], add_special_tokens=False))
 
-    return CachedEncoder(encode)
+    return PieceEncoder(encode)
 
 
 def texts_of(batch: pa.RecordBatch, name: str) -> list[str]:

@@ -24,7 +24,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.shared import library_encoder, partitions, texts_of, written
+from roadpulse.llm.shared import library_encoder, partitions, written
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
@@ -112,7 +112,7 @@ def write_sequences(documents: DataFrame, definition: str, folder: str, end_id:
                 wide = max(end_id, shared_max(shared.value)) > 0xFFFF
                 writer = SequenceWriter(store.open_output_stream(f"{name}.arrows"), "uint32" if wide else "uint16", length)
             sizes = []
-            for ids in encoder(texts_of(batch, "text")):
+            for ids in encoder(batch.column("text")):
                 ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
                 sizes.append(len(ids))
                 writer.add(ids)

@@ -34,6 +34,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each run of bytes."""
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=total[1:])
+    return mix((total[end] - total[start]) * powers(BASE_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+
+
 def row_slices(texts: pa.Array, max_bytes: int = 3 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Runs of rows of at most `max_bytes` of text (a longer text comes alone),
     with the index of their first row; nulls become empty texts."""
@@ -74,11 +81,7 @@ class Words:
         self.doc = np.repeat(np.arange(n), np.diff(self.first))
 
     def hashes(self) -> np.ndarray:
-        power = powers(BASE, len(self.data))
-        total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power, out=total[1:])
-        back = powers(BASE_INVERSE, len(self.data))
-        return mix((total[self.end] - total[self.start]) * back[self.start] + (self.end - self.start).astype(np.uint64))
+        return span_hashes(self.data, self.start, self.end)
 
     def windows(self, size: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first word, and rolling (Rabin-Karp) hash, of every run

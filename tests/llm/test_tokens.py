@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.bpe import StreamingBpe, TextDecoder, encode_and_decode
 from roadpulse.llm.packing import PackingPlan, pack
+from roadpulse.llm.shared import library_encoder
 from roadpulse.llm.token_store import SEQUENCE_LENGTH, open_store, read_documents, write_sequences
 
 TEXTS = [*ODD_TEXTS, *(prose(k, 40 * k) for k in range(1, 40)), "It's  the year's end,   isn't it? 12345 <|endoftext|> after",
@@ -126,3 +127,14 @@ def test_plans_come_near_instances_that_fit_exactly():
         assert {k: v for k, v in plan.taken.items() if v} == counts
     assert PackingPlan({}, 1024).n_sequences == 0
     assert PackingPlan({600: 50, 424: 50, 1024: 3}, 1024).n_sequences == 53
+
+
+def test_pieces_join_to_the_encoding_of_the_whole_text(word_definition, byte_definition):
+    spaces = ["a  b", "a  b c", "x 　 y", "a  b", " lead", "trail ", "end　", " ", "café au lait", "…  … a", "tab\t x", "a\x1f b"]
+    texts = [None, "", *spaces, prose(1, 500), " ".join(spaces), prose(1, 500)]
+    for definition in (word_definition, byte_definition):
+        library = library_of(definition)
+        encoder = library_encoder(definition)
+        for _ in range(2):  # the second time from memory
+            for text, ids in zip(texts, encoder(pa.array(texts)), strict=True):
+                assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
