@@ -69,7 +69,7 @@ class PieceEncoder:
     #: The first bytes of characters that may be white space outside ASCII.
     WIDE_SPACES = ((0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], room: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], room: int = 2_000_000):
         self.encode, self.room = encode, room
         self._forget()
 
@@ -114,7 +114,9 @@ class PieceEncoder:
             if not len(data):
                 yield from [b""] * len(some)
                 continue
-            start = np.union1d(ends[:-1][np.diff(ends) > 0], self._cuts(data))
+            begins = np.zeros(len(data), dtype=bool)
+            begins[ends[:-1][np.diff(ends) > 0]] = begins[self._cuts(data)] = True
+            start = np.flatnonzero(begins)
             stop = np.append(start[1:], len(data))
             hashes = span_hashes(data, start, stop)
             self._learn(hashes, lambda at: [data[a:b].tobytes().decode() for a, b in zip(start[at], stop[at])])
