@@ -23,6 +23,11 @@ def trusted_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/labels.parquet").filter("quality = 1 and coalesce(toxic, 0) <> 1").select("doc_id")
 
 
+def toxic_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that people have marked as toxic."""
+    return spark.read.parquet(f"{base_dir}/labels.parquet").filter("toxic = 1").select("doc_id")
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return jaccard_join.similar_groups(documents_of(spark, base_dir))
@@ -42,8 +47,8 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents read like trusted ones, and their plain counts."""
-    return (quality.judged(documents_of(spark, base_dir), trusted_of(spark, base_dir))
-            .select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"))
+    return (quality.judged(documents_of(spark, base_dir), trusted_of(spark, base_dir), toxic_of(spark, base_dir))
+            .select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score", "toxicity"))
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ Two multinomials over hashed word and word-pair counts are estimated, one from
 all documents and one from those that people have marked as good.  A document's
 score is the mean log-likelihood ratio of its own n-grams, so length does not
 matter, and a fixed threshold decides: the same document gets the same verdict
-in every run.  Plain counts first set aside texts that are very short or
-mostly repeat themselves.
+in every run.  A second ratio, of toxic against all documents, looks only at
+tokens that are surely more common in toxic ones, so that a few insults weigh in
+a long text.  Plain counts first set aside texts that are very short or mostly
+repeat themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +25,12 @@ PRIOR = 4
 #: Nats per n-gram by which a text may be less likely under the trusted model.
 THRESHOLD = -0.1
 
+TOXIC_BUCKETS = 1 << 18
+#: Standard errors and nats by which a token's ratio must exceed 0 to count.
+SURE, MARGIN = 3, 0.5
+#: Nats per token beyond which a text is toxic.
+TOXIC_THRESHOLD = 0.004
+
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -84,16 +92,37 @@ def with_grams(rows: DataFrame) -> DataFrame:
             .withColumn("grams", F.concat("tokens", with_following("tokens", 1))).drop("tokens"))
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
-    """The log-likelihood ratio of every bucket, estimated from all documents,
-    as a constant array of `BUCKETS` numbers."""
-    spark = documents.sparkSession
-    good = small_side(written(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct(), "trusted"))
+def toxic_bucket(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(TOXIC_BUCKETS - 1)).cast("int")
+
+
+def constant_array(numbers: str) -> Column:
+    return F.split(F.lit(numbers), ",").cast("array<double>")
+
+
+def learned(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> tuple[Column, Column | None]:
+    """The log-likelihood ratio of every bucket under trusted documents, and the
+    weight of every token bucket under toxic ones (None without any), both
+    estimated from all documents, as constant arrays."""
+    def marked(ids: DataFrame, mark: str) -> DataFrame:
+        return ids.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(mark).alias("mark")).dropna()
+
+    marks = marked(trusted, "good") if toxic is None else marked(trusted, "good").union(marked(toxic, "toxic"))
+    marks = small_side(written(marks.groupBy("doc_id").agg(*[F.max(F.when(F.col("mark") == m, 1)).alias(m) for m in ("good", "toxic")]), "marked"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counts = (with_grams(texts.join(good.withColumn("good", F.lit(1)), "doc_id", "left"))
-              .select("good", F.explode_outer("grams").alias("gram")).select("good", bucket(F.col("gram")).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("n_good")))
-    every = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left").fillna(0)
+    codes = F.transform("grams", bucket)
+    if toxic is not None:  # behind the grams, each token once for its document
+        tokens = F.slice("grams", F.lit(1), (F.size("grams") / 2).cast("int"))
+        codes = F.concat(codes, F.transform(F.array_distinct(F.transform(tokens, toxic_bucket)), lambda b: b + BUCKETS))
+    counts = written(with_grams(texts.join(marks, "doc_id", "left")).select("good", "toxic", F.explode_outer(codes).alias("bucket"))
+                     .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("n_good"), F.count("toxic").alias("n_toxic")),
+                     "bucket-counts")
+    return trusted_ratios(counts), None if toxic is None else toxic_weights(counts.filter(F.col("bucket") >= BUCKETS))
+
+
+def trusted_ratios(counts: DataFrame) -> Column:
+    every = (counts.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
+             .join(counts, "bucket", "left").fillna(0))
     prior = PRIOR * BUCKETS
 
     def ratio(x: Column) -> Column:
@@ -104,25 +133,46 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     found = (every.agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "n_good"))).alias("counts"),
                        F.sum("n").alias("total"), F.sum("n_good").alias("total_good"))
              .select(F.array_join(F.transform("counts", lambda x: F.format_string("%.5f", ratio(x))), ",")))
-    return F.split(F.lit(found.first()[0]), ",").cast("array<double>")
+    return constant_array(found.first()[0])
+
+
+def toxic_weights(counts: DataFrame) -> Column:
+    """The nats by which each bucket's ratio surely exceeds the margin, else 0."""
+    total, total_toxic = counts.agg(F.sum("n"), F.sum("n_toxic")).first()
+    ratio = F.log(F.col("n_toxic") / (total_toxic or 1) / (F.col("n") / (total or 1)))
+    found = counts.filter("n_toxic > 0").select((F.col("bucket") - BUCKETS).alias("at"), (ratio - SURE / F.sqrt("n_toxic") - MARGIN).alias("weight"))
+    weights = ["0"] * TOXIC_BUCKETS
+    for r in found.filter("weight > 0").collect():  # no more than there are buckets
+        weights[r.at] = f"{r.weight:.5f}"
+    return constant_array(",".join(weights))
 
 
-def judged(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Every document as `row` with its plain counts, `score` and `kept`.
+def judged(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """Every document as `row` with its plain counts, `score`, `toxicity` and
+    `kept`.
 
-    `trusted` names good documents by `doc_id`; without any, all scores are 0
-    and the plain counts decide alone.  Null and empty texts have no words and
-    fail.  Repeated rows are judged alike; an empty table gives an empty
+    `trusted` and `toxic` name documents by `doc_id`; without any trusted ones,
+    all scores are 0, without toxic ones all toxicities, and the rest decides.
+    Null and empty texts have no words and fail.  Very long texts are judged
+    whole.  Repeated rows are judged alike; an empty table gives an empty
     result; input columns of any name stay within `row`.
     """
-    ratios = log_ratios(documents, trusted)
-    total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(ratios, bucket(g)))
+    ratios, weights = learned(documents, trusted, toxic)
+    n = F.size("grams")
+
+    def mean(values: Column, number: Column) -> Column:
+        return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / number).otherwise(0.0)
+
+    tokens = F.slice("grams", F.lit(1), (n / 2).cast("int"))
+    toxicity = F.lit(0.0) if weights is None else mean(F.transform(tokens, lambda t: F.get(weights, toxic_bucket(t))), n / 2)
     return (with_grams(with_counts(kept_whole(documents)))
-            .withColumn("score", once(F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
-            .drop("text", "grams"))
+            .withColumn("means", once(F.struct(mean(F.transform("grams", lambda g: F.get(ratios, bucket(g))), n).alias("score"),
+                                               toxicity.alias("toxicity"))))
+            .withColumns({"score": F.col("means.score"), "toxicity": F.col("means.toxicity")})
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD) & (F.col("toxicity") <= TOXIC_THRESHOLD))
+            .drop("text", "grams", "means"))
 
 
-def keep_good(documents: DataFrame, trusted: DataFrame) -> DataFrame:
+def keep_good(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
     """The rows of `documents` that `judged` keeps, with all their columns."""
-    return judged(documents, trusted).filter("kept").select("row.*")
+    return judged(documents, trusted, toxic).filter("kept").select("row.*")
