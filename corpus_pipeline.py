@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Documents that read unlike trusted ones go, then runs of lines that earlier
+Documents that read unlike trusted ones or like toxic ones go, then runs of lines that earlier
 documents hold, then near copies; personal data is hidden, and what is left
 is packed into sequences.  Every stage is written to shared storage before
 the next one reads it, so a lost executor costs no more than its own tasks.
@@ -20,7 +20,7 @@ from roadpulse.llm.shared import tokenizer_json, tokenizer_path, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_good(docs, jobs.trusted_of(spark, sf_dir))
+    return keep_good(docs, jobs.trusted_of(spark, sf_dir), jobs.toxic_of(spark, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
