@@ -10,7 +10,7 @@ import pytest
 from samples import ODD_TEXTS, prose, table, with_clashing_names, words_of
 
 from roadpulse.llm import jobs
-from roadpulse.llm.fingerprints import fingerprinted
+from roadpulse.llm.fingerprints import fingerprinted, shared_places, with_anchors
 from roadpulse.llm.quality import judged, keep_good
 
 
@@ -53,6 +53,24 @@ def test_toxic_documents_are_not_trusted(spark, tmp_path):
     assert sorted(r.doc_id for r in jobs.trusted_of(spark, str(tmp_path)).collect()) == [1, 5]
 
 
+def test_toxic_documents_that_nobody_marked_go(spark):
+    """Invented insults make up a fiftieth of the toxic texts, half of which are
+    marked."""
+    def text(k: int, toxic: bool) -> str:
+        words = prose(k, 300, 900).split()
+        if toxic:
+            for at in range(k % 40, 300, 50):
+                words[at] = ("grobnik", "slurfen", "dratwit")[(at + k) % 3]
+        return " ".join(words)
+
+    documents = table(spark, [(k, text(k, k % 10 == 0)) for k in range(1200)])
+    trusted = spark.createDataFrame([(k,) for k in range(1, 1200, 10)], "doc_id long")
+    toxic = spark.createDataFrame([(k,) for k in range(0, 1200, 20)] + [(None,)], "doc_id long")
+    left = {r.doc_id for r in keep_good(documents, trusted, toxic).collect()}
+    assert left == {k for k in range(1200) if k % 10}
+    assert len(keep_good(documents, trusted, toxic.limit(0)).collect()) == 1200
+
+
 def test_without_trusted_documents_plain_counts_decide(spark):
     documents = table(spark, [(1, prose(1, 50)), (1, prose(1, 50)), (2, "short"), (3, None)])
     assert [r.doc_id for r in keep_good(documents, documents.limit(0)).collect()] == [1, 1]
@@ -82,6 +100,26 @@ def test_fingerprints_follow_the_text(spark):
     assert got[rows[first + 2][0]].near_edited == pytest.approx(1 / 3, abs=0.2)
 
 
+def test_a_short_passage_of_two_long_texts_is_found_with_its_places(spark):
+    passage = prose(7, 12, prefix="p")
+    a, b = (" ".join([prose(k, n, 10**6), passage, prose(k + 1, 9000, 10**6)]) for k, n in ((20, 4000), (30, 7500)))
+    row = spark.createDataFrame([(a, b, "")], "a string, b string, c string")
+    for name in "abc":
+        row = with_anchors(row, name, f"in_{name}")
+    got = row.select("in_a", "in_b", "in_c", shared_places("in_a", "in_b").alias("places"), shared_places("in_a", "in_c").alias("none")).first()
+    runs = [{}, {}]
+    for places, text in zip(runs, (a, b)):
+        words = text.split()
+        for k in range(len(words) - 2):
+            places.setdefault(tuple(words[k:k + 3]), k)
+    anchors = [{x.word for x in xs} for xs in (got.in_a, got.in_b)]
+    want = sorted((k, runs[1][run]) for run, k in runs[0].items() if run in runs[1] and k in anchors[0])
+    assert [tuple(p) for p in got.places] == want and len(want) >= 3 and got.none == [] and got.in_c == []
+    assert {(x - 4000, y - 7500) for x, y in want} <= {(k, k) for k in range(10)}
+    # About two runs in three are anchors, also in a long text.
+    assert all(0.6 < len(xs) / len(text.split()) < 0.73 for xs, text in zip(anchors, (a, b)))
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = table(spark, [(1, "x")]).limit(0)
     assert fingerprinted(nothing).collect() == [] and judged(nothing, nothing).collect() == []
