@@ -28,6 +28,8 @@ THRESHOLD = -0.1
 TOXIC_BUCKETS = 1 << 18
 #: Standard errors and nats by which a token's ratio must exceed 0 to count.
 SURE, MARGIN = 3, 0.5
+#: Steps in which a token's weight is kept, one byte for each bucket.
+STEPS_PER_NAT = 25
 #: Nats per token beyond which a text is toxic.
 TOXIC_THRESHOLD = 0.004
 
@@ -96,14 +98,10 @@ def toxic_bucket(token: Column) -> Column:
     return token.bitwiseAND(F.lit(TOXIC_BUCKETS - 1)).cast("int")
 
 
-def constant_array(numbers: str) -> Column:
-    return F.split(F.lit(numbers), ",").cast("array<double>")
-
-
 def learned(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None) -> tuple[Column, Column | None]:
     """The log-likelihood ratio of every bucket under trusted documents, and the
     weight of every token bucket under toxic ones (None without any), both
-    estimated from all documents, as constant arrays."""
+    estimated from all documents, as a constant array and constant bytes."""
     def marked(ids: DataFrame, mark: str) -> DataFrame:
         return ids.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(mark).alias("mark")).dropna()
 
@@ -133,7 +131,7 @@ def trusted_ratios(counts: DataFrame) -> Column:
     found = (every.agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "n_good"))).alias("counts"),
                        F.sum("n").alias("total"), F.sum("n_good").alias("total_good"))
              .select(F.array_join(F.transform("counts", lambda x: F.format_string("%.5f", ratio(x))), ",")))
-    return constant_array(found.first()[0])
+    return F.split(F.lit(found.first()[0]), ",").cast("array<double>")
 
 
 def toxic_weights(counts: DataFrame) -> Column:
@@ -141,10 +139,14 @@ def toxic_weights(counts: DataFrame) -> Column:
     total, total_toxic = counts.agg(F.sum("n"), F.sum("n_toxic")).first()
     ratio = F.log(F.col("n_toxic") / (total_toxic or 1) / (F.col("n") / (total or 1)))
     found = counts.filter("n_toxic > 0").select((F.col("bucket") - BUCKETS).alias("at"), (ratio - SURE / F.sqrt("n_toxic") - MARGIN).alias("weight"))
-    weights = ["0"] * TOXIC_BUCKETS
+    weights = bytearray(TOXIC_BUCKETS)
     for r in found.filter("weight > 0").collect():  # no more than there are buckets
-        weights[r.at] = f"{r.weight:.5f}"
-    return constant_array(",".join(weights))
+        weights[r.at] = min(127, round(r.weight * STEPS_PER_NAT))
+    return F.lit(bytes(weights))
+
+
+def toxic_weight(weights: Column, token: Column) -> Column:
+    return F.ascii(F.substring(weights, toxic_bucket(token) + 1, F.lit(1)).cast("string")) / STEPS_PER_NAT
 
 
 def judged(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
@@ -164,7 +166,7 @@ def judged(documents: DataFrame, trusted: DataFrame, toxic: DataFrame | None = N
         return F.when(n > 0, F.aggregate(values, F.lit(0.0), lambda a, x: a + x) / number).otherwise(0.0)
 
     tokens = F.slice("grams", F.lit(1), (n / 2).cast("int"))
-    toxicity = F.lit(0.0) if weights is None else mean(F.transform(tokens, lambda t: F.get(weights, toxic_bucket(t))), n / 2)
+    toxicity = F.lit(0.0) if weights is None else mean(F.transform(tokens, lambda t: toxic_weight(weights, t)), n / 2)
     return (with_grams(with_counts(kept_whole(documents)))
             .withColumn("means", once(F.struct(mean(F.transform("grams", lambda g: F.get(ratios, bucket(g))), n).alias("score"),
                                                toxicity.alias("toxicity"))))
