@@ -15,7 +15,7 @@ from roadpulse.operators.merge import merge
 from roadpulse.sources import scratch
 from roadpulse.sources.replica import BETWEEN, ReplicaStore, Run
 from roadpulse.sources.topics import FileTopics, LandedLog
-from roadpulse.streaming.replicate import Replicator, run_stream
+from roadpulse.streaming.replicate import Replicator, prepare, run_stream
 from tests.tables import make, make_all
 
 T0 = dt.datetime(2025, 3, 10)
@@ -194,3 +194,24 @@ def test_a_parent_lookup_reads_only_the_buckets_of_the_named_keys(spark):
     assert found.count() == 1
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "bucket" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
+def test_messages_of_a_batch_are_parsed_once(spark, tmp_path):
+    messages = _trips(spark, (1, "T1", "a"), (1, "T1", "a"), (2, "x" * 300, "b"), (2, "x" * 300, "b"))
+    held = []
+
+    def hold(rows):
+        held.append(scratch.materialize(rows, f"{tmp_path}/held-{len(held)}"))
+        return held[-1]
+
+    clean, bad = prepare(messages, SPECS["driving_session"], hold=hold)
+    assert len(held) == 1
+    assert not any("from_json" in df._jdf.queryExecution().toString() for df in (clean, bad))
+    assert {(r.seq, r.session_id) for r in clean.collect()} == {(1, "T1")} and [r.seq for r in bad.collect()] == [2]
+
+
+def test_a_message_that_landed_twice_waits_once(spark):
+    rep = _started(spark, check_parents=True, side_tables={"uservehicle": make(spark, "uservehicle", [])})
+    rep.apply_batch(_trips(spark, (1, "N1", "ghost"), (1, "N1", "ghost")), 0)
+    assert [r.seq for r in rep.store.waiting(spark, "driving_session").collect()] == [1]
+    assert scratch.list_dirs(spark, f"{rep.store.root}/driving_session/held") == []
