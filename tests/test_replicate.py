@@ -215,3 +215,14 @@ def test_a_message_that_landed_twice_waits_once(spark):
     rep.apply_batch(_trips(spark, (1, "N1", "ghost"), (1, "N1", "ghost")), 0)
     assert [r.seq for r in rep.store.waiting(spark, "driving_session").collect()] == [1]
     assert scratch.list_dirs(spark, f"{rep.store.root}/driving_session/held") == []
+
+
+def test_a_batch_is_never_kept_in_memory_as_a_whole(spark, monkeypatch):
+    rep, batch = _started(spark), _trips(spark, (1, "T1", "a"), (2, "N1", "b"))
+
+    def refuse(*_):
+        raise AssertionError("a whole table or log is cached")
+
+    monkeypatch.setattr(type(batch), "persist", refuse)
+    rep.apply_batch(batch, 0)
+    assert _state(spark, rep) == {f"T{i}": "old" for i in range(20)} | {"T1": "a", "N1": "b"}
