@@ -6,12 +6,14 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.catalog import SPECS
 from roadpulse.operators.references import with_dangling
 from roadpulse.plans import jobs
 from roadpulse.plans.extract import RunLedger, run_from_ledger
 from roadpulse.sources.jdbc import DerbyDatabase, column_ddl, dialect_of, read_jdbc, upsert_jdbc
+from roadpulse.sources.replica import ReplicaStore
 from roadpulse.sources.scratch import write_text
 from roadpulse.sources.tables import in_ranges
 from roadpulse.sources.topics import FileTopics, LandedLog
@@ -113,3 +115,21 @@ def test_batch_size_does_not_change_the_replica(spark, tmp_path):
     for rows, interval in ((1, "1 second"), (100, "200 milliseconds"), (None, "1 second")):
         replica = jobs.flushed(spark, str(tmp_path), "drowsy_drive", rows, interval)
         assert sorted((r.drowsy_id, r.head_drop) for r in replica.collect()) == [("D0", 3), ("D2", 5), ("d1", 4)]
+
+
+@pytest.mark.parametrize("at_once, triggers", [(64, 1), (2, 3)])
+def test_a_backlog_is_written_in_small_batches_side_by_side(spark, tmp_path, monkeypatch, at_once, triggers):
+    make(spark, "drowsy_drive", []).write.parquet(f"{tmp_path}/drowsy_drive.parquet")
+    log = [(n, "drowsy_drive", None, f'{{"drowsy_id":"d{n}","session_id":"s","head_drop":{n}}}') for n in range(9)]
+    spark.createDataFrame(log, "seq long, topic string, published_at timestamp_ntz, payload string").coalesce(1).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    written, write = [], ReplicaStore.append
+
+    def noted(store, table, *args):
+        write(store, table, *args)
+        rows = spark.read.parquet(store._path(table, "rows", store.runs(spark, table)[-1].name))
+        written.append([r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()])
+
+    monkeypatch.setattr(ReplicaStore, "append", noted)
+    replica = jobs.flushed(spark, str(tmp_path), "drowsy_drive", 2, "200 milliseconds", at_once)
+    assert sorted((r.drowsy_id, r.head_drop) for r in replica.collect()) == [(f"d{n}", n) for n in range(9)]
+    assert len(written) == triggers and sum(map(sum, written)) == 9 and max(map(max, written)) <= 2
