@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -59,13 +60,17 @@ def partitions(spark: SparkSession) -> int:
 class PieceEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers.
 
-    A text is cut before every space that follows a visible character; no
-    token crosses such a place.  All pieces of a few megabytes of text are
-    hashed at once, each different one is encoded once, and the ids are gathered
-    from there without a loop over pieces.  The memory is emptied when it holds
-    `room` pieces, which changes speed only.
+    A text is cut before every space or line feed that follows a visible
+    character, and before a mark that follows an ASCII letter; no token crosses
+    such a place.  All pieces of a few megabytes of text are hashed at once, each
+    different one is encoded once, and the ids are gathered from there without a
+    loop over pieces.  The memory is emptied when it holds `room` pieces, which
+    changes speed only.
     """
 
+    #: Marks before which a word ends.  Those that special tokens are spelled with are not among them.
+    MARKS = b"!#$%&)*,-./:;?"
+
     #: The first bytes of characters that may be white space outside ASCII.
     WIDE_SPACES = ((0xC2, 0x85), (0xC2, 0xA0), (0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE3, 0x80))
 
@@ -78,31 +83,40 @@ class PieceEncoder:
         self.begin = self.size = np.zeros(0, np.int64)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Where a space follows a visible character.  A character that shares
-        its first bytes with a wide space counts as one: fewer cuts do no harm."""
+        """Where a space follows a visible character, or a mark a letter.  A
+        character that shares its first bytes with a wide space counts as one:
+        fewer cuts do no harm."""
         before = data[:-1]
         visible = (before > 0x20) & (before != 0x7F)
         for first, second in self.WIDE_SPACES:
             at = np.flatnonzero((before[:-1] == first) & (before[1:] == second))
             last = at + (1 if first < 0xE0 else 2)
             visible[last[last < len(visible)]] = False
-        return np.flatnonzero(visible & (data[1:] == 0x20)) + 1
-
-    def _learn(self, hashes: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> None:
+        follows = np.zeros(256, dtype=np.uint8)
+        follows[[0x0A, 0x20]], follows[list(self.MARKS)] = 1, 2
+        kind = follows[data[1:]]
+        letter = ((before | 0x20) - np.uint8(97)) < 26
+        return np.flatnonzero((visible & (kind == 1)) | (letter & (kind == 2))) + 1
+
+    def _places(self, hashes: np.ndarray, pieces: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """Where the memory holds each of some different pieces; new ones are encoded first."""
         if len(self.known) > self.room:
             self._forget()
-        at = np.searchsorted(self.known, hashes)
-        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
-        found, first = np.unique(hashes[new], return_index=True)
-        if not len(found):
-            return
-        ids = list(self.encode(pieces(new[first])))
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        begin = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4", int(size.sum())))
-        known = np.append(self.known, found)
-        order = np.argsort(known, kind="stable")
-        self.known, self.begin, self.size = known[order], np.append(self.begin, begin)[order], np.append(self.size, size)[order]
+        order = np.argsort(hashes)
+        wanted = hashes[order]  # looked up in order, which is many times faster
+        at = np.searchsorted(self.known, wanted)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != wanted) if len(self.known) else np.arange(len(wanted))
+        if len(new):
+            ids = list(self.encode(pieces(order[new])))
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            begin = len(self.ids) + np.cumsum(size) - size
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4", int(size.sum())))
+            self.known, self.begin, self.size = (np.insert(old, at[new], more) for old, more in (
+                (self.known, wanted[new]), (self.begin, begin), (self.size, size)))
+            at = np.searchsorted(self.known, wanted)
+        places = np.empty_like(at)
+        places[order] = at
+        return places
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """Yields the ids of each text, in order; null texts are empty."""
@@ -118,9 +132,11 @@ class PieceEncoder:
             begins[ends[:-1][np.diff(ends) > 0]] = begins[self._cuts(data)] = True
             start = np.flatnonzero(begins)
             stop = np.append(start[1:], len(data))
-            hashes = span_hashes(data, start, stop)
-            self._learn(hashes, lambda at: [data[a:b].tobytes().decode() for a, b in zip(start[at], stop[at])])
-            place = np.searchsorted(self.known, hashes)
+            coded = pa.array(span_hashes(data, start, stop)).dictionary_encode()
+            number = coded.indices.to_numpy()
+            example = np.zeros(len(coded.dictionary), np.int64)
+            example[number] = np.arange(len(number))
+            place = self._places(coded.dictionary.to_numpy(), lambda at: _spelled(data, start[example[at]], stop[example[at]]))[number]
             size = self.size[place]
             after = np.cumsum(size)
             ids = self.ids[np.repeat(self.begin[place] - after + size, size) + np.arange(after[-1])]
@@ -129,8 +145,15 @@ class PieceEncoder:
                 yield ids[a:b].tobytes()
 
 
+def _spelled(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> list[str]:
+    raw = data.tobytes()
+    return [raw[a:b].decode() for a, b in zip(start.tolist(), stop.tolist())]
+
+
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> PieceEncoder:
-    """An encoder that asks the tokenizers library for each distinct piece."""
+    """An encoder that asks the tokenizers library for each distinct piece.
+    The tasks that a worker process runs in turn share one and what it knows."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,7 @@ def write_sequences(documents: DataFrame, definition: str, folder: str, end_id:
     return written(ordered.mapInArrow(write, MANIFEST), "token-manifest")
 
 
+@lru_cache(maxsize=1)
 def shared_max(definition: str) -> int:
     import json
     parsed = json.loads(definition)

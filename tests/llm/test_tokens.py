@@ -14,11 +14,12 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.bpe import StreamingBpe, TextDecoder, encode_and_decode
 from roadpulse.llm.packing import PackingPlan, pack
-from roadpulse.llm.shared import library_encoder
+from roadpulse.llm.shared import PieceEncoder, library_encoder
 from roadpulse.llm.token_store import SEQUENCE_LENGTH, open_store, read_documents, write_sequences
 
 TEXTS = [*ODD_TEXTS, *(prose(k, 40 * k) for k in range(1, 40)), "It's  the year's end,   isn't it? 12345 <|endoftext|> after",
-         "<|startoftext|>", " leading and trailing ", "ab" * 4000 + "c", "\x00\x7f� ok", "İstanbul ǅ ﬁ ½"]
+         "<|startoftext|>", " leading and trailing ", "ab" * 4000 + "c", "\x00\x7f� ok", "İstanbul ǅ ﬁ ½",
+         "it's, we'll. I'VE! a\n\nb\n c \n\td.\n e", "x<|endoftext|>. y<|startoftext|>,z <|endoftext|", "á. b.\u0301 c,\u0338 !\u0338 a-b/c:d;e?f)*"]
 ROWS = [(3 * k + 1, text) for k, text in enumerate(TEXTS)]
 
 
@@ -138,3 +139,17 @@ def test_pieces_join_to_the_encoding_of_the_whole_text(word_definition, byte_def
         for _ in range(2):  # the second time from memory
             for text, ids in zip(texts, encoder(pa.array(texts)), strict=True):
                 assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(word_definition):
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return [[1]] * len(pieces)
+
+    encoder = PieceEncoder(encode)
+    for _ in range(2):
+        list(encoder(pa.array(["A word, a word. A word\nand a word!"])))
+    assert asked.count(" word") == 1 and len(asked) == len(set(asked)) and not any("word" in p for p in asked if p != " word")
+    assert library_encoder(word_definition) is library_encoder(word_definition)  # later tasks of a worker know its words
