@@ -4,7 +4,8 @@ n-grams, joined by vertical partitioning.
 The global order of all n-grams (by hash) is cut into fragments.  Every
 document's set is cut likewise, and each fragment is worked on alone: it tells
 which of its n-grams several sets share, and later how many a pair has in
-common; sums over the fragments give the overlap of whole sets.
+common; sums over the fragments give the overlap of whole sets.  Sets travel in
+bundles, so a fragment answers each bundle and not each set.
 
 * Documents with equal sets are one node from the start.
 * A set must share four fifths of its n-grams with others to be like any of
@@ -12,7 +13,8 @@ common; sums over the fragments give the overlap of whole sets.
 * Two like sets have one of their rarest shared n-grams in common.  Each such
   n-gram first links its sets to one of them only, so a group of many near
   copies grows together without all its pairs.  Pairs that are then still in
-  different groups and can reach the threshold are compared one by one.
+  different groups are compared one by one, if a bitmap of each set's n-grams
+  does not show that they differ in too many.
 
 No pair above the threshold between different groups goes unseen, so the
 groups are those of all links.
@@ -20,7 +22,7 @@ groups are those of all links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,13 @@ from roadpulse.llm.words import Words, mix, row_slices
 SHINGLE = 5
 #: Neighbouring fragments are counted together in so many groups.
 SLICES = 8
+#: 64-bit words of a set's bitmap.
+BITMAP = 8
 
 SETS = "doc_id long, set_id long, n_shingles long"
-POSTS = "part int, sets binary, counts binary, shingles binary"
-SHARED = "set_id long, part int, shingles array<long>, spread array<int>"
+POSTS = "bundle long, part int, sets binary, sizes binary, counts binary, shingles binary"
+SHARED = "bundle long, sets binary, sizes binary, counts binary, shingles binary, spread binary"
+CANDIDATES = "set_id long, n long, most long, segments array<array<long>>, rarest array<long>, bitmap array<long>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -74,8 +79,9 @@ def document_sets(documents: DataFrame, size: int) -> DataFrame:
 
 
 def posted(documents: DataFrame, size: int, fragments: int) -> DataFrame:
-    """Every set's shingles by fragment, many sets to a row.  Within its
-    fragment a shingle is known by 48 bits of its hash."""
+    """Every set's shingles by fragment, many sets to a row, with the sizes of
+    the whole sets.  The sets of some texts form a bundle, which is named by what
+    it holds.  Within its fragment a shingle is known by 48 bits of its hash."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in row_slices(batch.column("text")):
@@ -83,8 +89,10 @@ def posted(documents: DataFrame, size: int, fragments: int) -> DataFrame:
                 if not by_id:
                     continue
                 ids = np.fromiter(by_id, np.int64, len(by_id))
+                sizes = np.fromiter(map(len, by_id.values()), np.int32, len(by_id))
+                bundle = np.add.reduce(mix(ids.view(np.uint64))).view(np.int64)
                 shingles = np.concatenate(list(by_id.values()))
-                owner = np.repeat(np.arange(len(ids)), [len(s) for s in by_id.values()])
+                owner = np.repeat(np.arange(len(ids)), sizes)
                 part = ((shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
                 shingles, owner = shingles[order], owner[order]
@@ -94,24 +102,28 @@ def posted(documents: DataFrame, size: int, fragments: int) -> DataFrame:
                 for k in np.flatnonzero(np.diff(bounds)):
                     a, b = bounds[k], bounds[k + 1]
                     own, counts = np.unique(owner[a:b], return_counts=True)
-                    rows.append((k, ids[own].tobytes(), counts.astype(np.int32).tobytes(), low[a:b].tobytes()))
+                    rows.append((k, ids[own].tobytes(), sizes[own].tobytes(), counts.astype(np.int32).tobytes(), low[a:b].tobytes()))
                 part, *blobs = zip(*rows)
-                yield pa.record_batch([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)],
-                                      ["part", "sets", "counts", "shingles"])
+                yield pa.record_batch([pa.array(np.full(len(part), bundle)), pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)],
+                                      ["bundle", "part", "sets", "sizes", "counts", "shingles"])
 
     return documents.mapInArrow(post, POSTS)
 
 
 def shared_in_fragment(key: tuple, table: pa.Table) -> pa.Table:
-    """The shingles of one fragment that more than one set has, by set, and in
-    how many sets each is."""
+    """The shingles of one fragment that more than one set has, by bundle and
+    set, and in how many sets each is."""
     part = key[0].as_py()
+    bundles = table["bundle"].to_numpy()
+    order = np.argsort(bundles, kind="stable")
 
     def joined(name: str, dtype) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+        blobs = table[name].to_pylist()
+        return np.frombuffer(b"".join([blobs[k] for k in order]), dtype)
 
     sets, counts = joined("sets", np.int64), joined("counts", np.int32)
-    _, first = np.unique(sets, return_index=True)  # equal sets may have been posted by several tasks
+    # Equal sets may be in several bundles: every fragment takes the one of the first bundle.
+    _, first = np.unique(sets, return_index=True)
     once = np.zeros(len(sets), bool)
     once[first] = True
     kept = np.repeat(once, counts)
@@ -122,19 +134,66 @@ def shared_in_fragment(key: tuple, table: pa.Table) -> pa.Table:
     _, inverse, spread = np.unique(shingles, return_inverse=True, return_counts=True)
     spread = spread[inverse]
     many = spread > 1
-    shingles, owner, spread = shingles[many], owner[many], spread[many]
-    own, sizes = np.unique(owner, return_counts=True)
-    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-    named = (shingles | (np.uint64(part) << np.uint64(48))).view(np.int64)
-    return pa.table({"set_id": sets[own], "part": pa.array(np.full(len(own), part, np.int32)),
-                     "shingles": pa.ListArray.from_arrays(ends, pa.array(named)),
-                     "spread": pa.ListArray.from_arrays(ends, pa.array(spread.astype(np.int32)))})
-
-
-def slice_of(k: int) -> Column:
-    """The shingles of a set's `pieces` that belong to one fragment group."""
-    own = F.filter("pieces", lambda p: p["part"] % SLICES == k)
-    return F.flatten(F.transform(own, lambda p: p["shingles"]))
+    named = (shingles[many] | (np.uint64(part) << np.uint64(48))).view(np.int64)
+    spread = spread[many].astype(np.int32)
+    counts = np.bincount(owner[many], minlength=len(sets)).astype(np.int32)
+    own = np.flatnonzero(counts)
+    row = np.repeat(np.arange(len(order)), [len(blob) // 8 for blob in map(table["sets"].to_pylist().__getitem__, order)])[own]
+    sets, sizes, counts = sets[own], joined("sizes", np.int32)[own], counts[own]
+    bounds = np.searchsorted(row, np.arange(len(order) + 1))
+    ends = np.append(0, np.cumsum(counts, dtype=np.int64))[bounds]
+    rows = np.flatnonzero(np.diff(bounds))
+
+    def by_row(values: np.ndarray, limits: np.ndarray) -> pa.Array:
+        return pa.array([values[limits[k]:limits[k + 1]].tobytes() for k in rows], pa.binary())
+
+    return pa.table({"bundle": bundles[order][rows], "sets": by_row(sets, bounds), "sizes": by_row(sizes, bounds),
+                     "counts": by_row(counts, bounds), "shingles": by_row(named, ends), "spread": by_row(spread, ends)})
+
+
+def candidates_of(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Picks the sets of a bundle that share enough shingles to be like another:
+    their size, how many they share, those by fragment group, the rarest, and a
+    bitmap with one bit set for each."""
+    def pick(table: pa.Table) -> pa.Table:
+        def joined(name: str, dtype) -> np.ndarray:
+            return np.frombuffer(b"".join(table[name].to_pylist()), dtype)
+
+        sets, first, number = np.unique(joined("sets", np.int64), return_index=True, return_inverse=True)
+        n = joined("sizes", np.int32)[first].astype(np.int64)
+        owner = np.repeat(number, joined("counts", np.int32))
+        most = np.bincount(owner, minlength=len(sets))
+        room = n * (100 - percent) // 100 - (n - most)  # shingles that a set may still have and its partner not
+        fits = room >= 0
+        kept = fits[owner]
+        owner, shingles, spread = (np.cumsum(fits) - 1)[owner[kept]], joined("shingles", np.int64)[kept], joined("spread", np.int32)[kept]
+        sets, n, most, room = sets[fits], n[fits], most[fits], room[fits]
+
+        order = np.lexsort((shingles, spread, owner))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(most) - most, most)
+        rare = order[rank <= room[owner[order]]]
+        group = owner * SLICES + (shingles >> 48) % SLICES
+        segments = pa.ListArray.from_arrays(_ends(group, len(sets) * SLICES), pa.array(shingles[np.argsort(group, kind="stable")]))
+        bits = np.zeros((len(sets), 64 * BITMAP), bool)
+        bits[owner, shingles % (64 * BITMAP)] = True
+        return pa.table({"set_id": sets, "n": n, "most": most,
+                         "segments": pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * SLICES, pa.int32()), segments),
+                         "rarest": pa.ListArray.from_arrays(_ends(owner[rare], len(sets)), pa.array(shingles[rare])),
+                         "bitmap": pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BITMAP, pa.int32()),
+                                                            pa.array(np.packbits(bits, axis=1).view(np.int64).ravel()))})
+
+    return pick
+
+
+def _ends(group: np.ndarray, n: int) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(np.bincount(group, minlength=n))), pa.int32())
+
+
+def most_common(a: str, b: str) -> Column:
+    """A bound on what set `a` has in common with `b`: each bit that only `a` has
+    stands for a shingle that `b` lacks."""
+    lacking = [F.bit_count(F.col(f"{a}.bitmap")[k].bitwiseAND(F.bitwise_not(F.col(f"{b}.bitmap")[k]))) for k in range(BITMAP)]
+    return F.col(f"{a}.most") - sum(lacking[1:], lacking[0])
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -181,17 +240,9 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = 80)
 
     shared = (posted(documents, size, partitions(documents.sparkSession)).groupBy("part")
               .applyInArrow(shared_in_fragment, SHARED))
-    all_shingles = F.flatten(F.transform("pieces", lambda p: F.arrays_zip(p["spread"], p["shingles"])))
-    slices = F.array(*map(slice_of, range(SLICES)))
-    slack = F.expr(f"n * {100 - percent} div 100")  # shingles that a set may have and its partner not
-    alone = F.col("n") - F.col("n_shared")
-    candidates = written(
-        shared.groupBy("set_id").agg(F.collect_list(F.struct("part", "shingles", "spread")).alias("pieces"),
-                                     F.sum(F.size("shingles")).alias("n_shared"))
-        .join(nodes.filter("node is not null"), "set_id").filter(alone <= slack)
-        .select("node", "n", F.col("n_shared").alias("most"), slices.alias("segments"),
-                F.transform(F.slice(F.array_sort(all_shingles), F.lit(1), (slack + 1 - alone).cast("int")),
-                            lambda x: x["shingles"]).alias("rarest")), "candidates")
+    candidates = written(shared.groupBy("bundle").applyInArrow(candidates_of(percent), CANDIDATES)
+                         .join(nodes.filter("node is not null").select("set_id", "node"), "set_id")
+                         .select("node", "n", "most", "segments", "rarest", "bitmap"), "candidates")
 
     rare = candidates.select("node", "n", "most", F.explode("rarest").alias("shingle"))
     hubs = (rare.groupBy("shingle").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("alone"), "node")).alias("hub"), F.count("*").alias("spread"))
@@ -202,8 +253,8 @@ def similar_groups(documents: DataFrame, size: int = SHINGLE, percent: int = 80)
     grouped = rare.join(connected(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
     split = (grouped.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
              .filter("low < high").select("shingle"))
-    open_rows = written(grouped.join(split, "shingle"), "open-shingles")
-    least = F.least("x.most", "y.most")
+    open_rows = written(grouped.join(split, "shingle").join(candidates.select("node", "bitmap"), "node"), "open-shingles")
+    least = F.least(most_common("x", "y"), most_common("y", "x"))
     rest = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
                                       & (F.col("x.label") != F.col("y.label"))
                                       & ((100 + percent) * least >= percent * (F.col("x.n") + F.col("y.n"))))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import re
 
+from pyspark.sql import functions as F
 from samples import ODD_TEXTS, prose, table, with_clashing_names
 
-from roadpulse.llm.jaccard_join import one_of_each_group, similar_groups
+from roadpulse.llm.jaccard_join import (CANDIDATES, SHARED, candidates_of, most_common, one_of_each_group, posted,
+                                        shared_in_fragment, similar_groups)
 
 SIZE = 5
 
@@ -73,3 +75,24 @@ def test_one_document_of_each_group_stays(spark):
     ids = [r.doc_id for r in left.collect()]
     assert sorted(i for i in ids if i is not None) == sorted(groups)
     assert ids.count(None) == 2
+
+
+def test_a_fragment_answers_bundles_and_not_single_sets(spark):
+    common = prose(3, 90)
+    rows = [(k, f"{common} {prose(k, 30)}") for k in range(200)]
+    sent = posted(table(spark, rows).coalesce(1), SIZE, 16)
+    answers = sent.groupBy("part").applyInArrow(shared_in_fragment, SHARED)
+    assert 0 < answers.count() <= sent.count() <= 16
+
+
+def test_bitmaps_rule_out_copies_that_were_edited_in_different_places(spark):
+    common = prose(9, 150)
+    rows = [(k, edited(common, *range(k, 150, 50))) for k in range(0, 50, 2)] * 2
+    rows += [(100 + k, edited(common, *range(k, 150, 50), 149)) for k in range(0, 50, 2)]
+    sets = (posted(table(spark, rows), SIZE, 4).groupBy("part").applyInArrow(shared_in_fragment, SHARED)
+            .groupBy("bundle").applyInArrow(candidates_of(80), CANDIDATES).withColumn("all", F.flatten("segments")))
+    pairs = (sets.alias("x").join(sets.alias("y"), F.col("x.set_id") < F.col("y.set_id"))
+             .select(F.size(F.array_intersect("x.all", "y.all")).alias("common"), F.least("x.most", "y.most").alias("most"),
+                     F.least(most_common("x", "y"), most_common("y", "x")).alias("bound")).collect())
+    assert len(pairs) > 1000 and all(p.common <= p.bound <= p.most for p in pairs)
+    assert sum(p.bound - p.common for p in pairs) < sum(p.most - p.common for p in pairs) / 2
