@@ -9,12 +9,15 @@ escape is as likely as the context has different followers (method C).  Below
 the empty context all bytes that are left are equally likely.
 
 The texts are taken in slices.  A slice looks up each different context and
-byte, and each different word, once, so what is shuffled grows with the
-different ones in it and not with its length.
+byte, and each different word, once.  These keys are dealt into buckets and
+travel as packed arrays, one for each slice and bucket: a row for each key would
+take several times the memory and disk.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -34,17 +37,38 @@ SLICE_BYTES, ROW_BYTES = 24 << 20, 2 << 20
 WORK_BYTES = 1 << 20
 #: Keys that a task holds before it adds up equal ones.
 MOST_KEYS = 3_000_000
-#: Keys in one Arrow batch.
-BATCH = 50_000
 #: Added to every word count of the plain word score.
 SMOOTHING = 0.1
 #: Keys of words are negative, those of bytes in context are not.
 END_WORD = -1
 
-SLICES = "slice long, doc_id array<long>, held_out array<boolean>, text array<string>"
+# Worker processes are forked, so Arrow's own threads stay out of them.
+WRITE, READ = {"compression": "zstd", "use_threads": False}, {"use_threads": False}
+
+SLICES = "slice long, n_bytes long, documents binary"
+ASKED = "bucket long, slice long, keys binary, counts binary"
+ANSWERS = "slice long, keys binary, found binary"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed with all first bytes first, then all second ones and so on."""
+    return zlib.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(zlib.decompress(x.as_buffer()), np.uint8).reshape(8, -1).T).view(kind).ravel() for x in column]
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next."""
+    return _packed(np.diff(keys, prepend=0))
+
+
+def _unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(steps) for steps in _unpacked(column, np.int64)]
+
+
 def _slices(batches):
     """Documents in rows of at most `ROW_BYTES` of text (a longer text comes
     alone), numbered by slices of about `SLICE_BYTES`."""
@@ -55,9 +79,19 @@ def _slices(batches):
                 number, size = number + 1, 0
             size += texts.nbytes
             rows = batch.slice(at, len(texts))
-            yield pa.RecordBatch.from_pydict({"slice": [number], "doc_id": [rows["doc_id"]], "held_out": [rows["held_out"]], "text": [texts.cast(pa.string())]},
-                                             schema=pa.schema([("slice", pa.int64()), ("doc_id", pa.list_(pa.int64())),
-                                                               ("held_out", pa.list_(pa.bool_())), ("text", pa.list_(pa.string()))]))
+            some, out = pa.record_batch([rows["doc_id"], rows["held_out"], texts], ["doc_id", "held_out", "text"]), pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, some.schema, options=pa.ipc.IpcWriteOptions(**WRITE)) as stream:
+                stream.write_batch(some)
+            yield pa.record_batch([pa.array([number]), pa.array([texts.nbytes]), pa.array([out.getvalue().to_pybytes()])], ["slice", "n_bytes", "documents"])
+
+
+def _documents(column: pa.Array | pa.ChunkedArray):
+    """The documents of each row of a slice, in parts of at most `WORK_BYTES`
+    of text: ids, which are held out, and texts."""
+    for row in column:
+        rows = pa.ipc.open_stream(row.as_buffer(), options=pa.ipc.IpcReadOptions(**READ)).read_next_batch()
+        for at, texts in row_slices(rows["text"], WORK_BYTES):
+            yield rows["doc_id"].slice(at, len(texts)), rows["held_out"].slice(at, len(texts)), texts
 
 
 def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,31 +140,51 @@ def _keys_and_counts(texts: pa.Array, learns: np.ndarray):
         yield both >> 1, n * (both & 1)
 
 
-def _counted(batches):
-    """The different keys of each slice, each with its count.  Rows of a slice
-    that another task reads may name a key again."""
-    slice_, parts = None, []
+def _counted(buckets: int):
+    """Packs the different keys of each slice and their counts by bucket.  Rows
+    of a slice that another task reads may name a key again."""
+    def count(batches):
+        slice_, parts = None, []
 
-    def summed():
-        return [_different(*map(np.concatenate, zip(*parts)))] if parts else []
+        def summed():
+            return [_different(*map(np.concatenate, zip(*parts)))] if parts else []
 
-    def out():
-        for key, n in summed():
-            for at in range(0, len(key), BATCH):
-                some = pa.array(key[at:at + BATCH])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), slice_)), some, pa.array(n[at:at + BATCH])], ["slice", "key", "n"])
+        def out():
+            for key, n in summed():
+                bucket = key % buckets
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                own = np.split(order, cuts)
+                yield pa.record_batch([pa.array([bucket[x[0]] for x in own], pa.int64()), pa.array([slice_] * len(own), pa.int64()),
+                                       pa.array([_packed_keys(key[x]) for x in own], pa.binary()), pa.array([_packed(n[x]) for x in own], pa.binary())],
+                                      ["bucket", "slice", "keys", "counts"])
 
-    for batch in batches:
-        for number, texts, held in zip(*(batch.column(c) for c in ("slice", "text", "held_out"))):
-            if number.as_py() != slice_:
-                yield from out()
-                slice_, parts = number.as_py(), []
-            learns = ~np.array(held.as_py(), dtype=bool)
-            for at, some in row_slices(texts.values, WORK_BYTES):
-                parts += _keys_and_counts(some, learns[at:at + len(some)])
-                if sum(len(key) for key, _ in parts) > MOST_KEYS:
-                    parts = summed()
-    yield from out()
+        for batch in batches:
+            for at, number in enumerate(batch["slice"].to_pylist()):
+                if number != slice_:
+                    yield from out()
+                    slice_, parts = number, []
+                for _, held_out, texts in _documents(batch["documents"].slice(at, 1)):
+                    parts += _keys_and_counts(texts, ~held_out.to_numpy(zero_copy_only=False))
+                    if sum(len(key) for key, _ in parts) > MOST_KEYS:
+                        parts = summed()
+        yield from out()
+
+    return count
+
+
+def _total(asked: pa.Table) -> pa.Table:
+    """The different keys of a bucket and how often all slices hold them."""
+    return pa.table(dict(zip(("key", "n"), _different(np.concatenate(_unpacked_keys(asked["keys"])), np.concatenate(_unpacked(asked["counts"], np.int64))))))
+
+
+def _answered(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """What is known of the keys that each slice asks for."""
+    key, value = (known[c].to_numpy() for c in ("key", "value"))
+    order = np.argsort(key)
+    key, value = key[order], value[order]
+    found = [_packed(value[np.searchsorted(key, keys)]) for keys in _unpacked_keys(asked["keys"])]
+    return pa.table([asked["slice"], asked["keys"], pa.array(found, pa.binary())], ["slice", "keys", "found"])
 
 
 def _log_share(part: str, *others: str) -> Column:
@@ -184,31 +238,30 @@ def score(documents: DataFrame, held_out: Column) -> DataFrame:
     if size := bytes_of(documents):
         rows = rows.coalesce(1 + size // SLICE_BYTES)
     slices = written(rows.mapInArrow(_slices, SLICES), "text-slices")
-    # Each key with the slices that ask for it, in lists of a bounded length.
-    asked = written(slices.select("slice", "held_out", "text").mapInArrow(_counted, "slice long, key long, n long")
-                    .groupBy("key", F.shiftright("slice", 42)).agg(F.sum("n").alias("n"), F.collect_list("slice").alias("slices")), "context-counts")
-    totals = written(asked.groupBy("key").agg(F.sum("n").alias("n")), "context-totals")
+    buckets = 1 + (slices.agg(F.sum("n_bytes")).first()[0] or 0) // SLICE_BYTES
+    asked = written(slices.select("slice", "documents").mapInArrow(_counted(buckets), ASKED), "context-counts")
+    totals = written(asked.groupBy("bucket").applyInArrow(_total, "key long, n long"), "context-totals")
     words = totals.where("key < 0")
     n, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     values = words.select("key", F.col("n").cast("double").alias("value")).union(predictions(totals.where("key >= 0")).select("key", F.col("value").cast("float").cast("double")))
-    answers = asked.select("key", "slices").join(values, "key").select(F.explode("slices").alias("slice"), "key", "value")
+    values = values.withColumn("bucket", F.pmod("key", F.lit(buckets)))
+    answers = asked.select("bucket", "slice", "keys").groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_answered, ANSWERS)
     room = n + SMOOTHING * (kinds + 1)
 
     def scored(own: pa.Table, found: pa.Table) -> pa.Table:
-        key, value = (found[c].to_numpy() for c in ("key", "value"))
+        key, value = np.concatenate(_unpacked_keys(found["keys"])), np.concatenate(_unpacked(found["found"], np.float64))
         order = np.argsort(key)
         key, value = key[order], value[order]
         end, out = value[np.searchsorted(key, END_WORD)], []
-        for ids, held, texts in zip(*(own[c] for c in ("doc_id", "held_out", "text"))):
-            for at, some in row_slices(texts.values, WORK_BYTES):
-                contexts, begin, words, first = keys_of(some)
-                counts = value[np.searchsorted(key, words)]
-                sums = [np.append(0, np.cumsum(x)) for x in (counts > 0, np.log10((counts + SMOOTHING) / room))]
-                known, base = (s[first[1:]] - s[first[:-1]] for s in sums)
-                out.append(pa.table({
-                    "doc_id": ids.values.slice(at, len(some)), "held_out": held.values.slice(at, len(some)), "n_tokens": np.diff(first) + 1,
-                    "n_known": known.astype(np.int64) + int(end > 0), "base_score": base + np.log10((end + SMOOTHING) / room),
-                    "score": np.add.reduceat(value[np.searchsorted(key, contexts)], begin)}))
+        for ids, held_out, texts in _documents(own["documents"]):
+            contexts, begin, words, first = keys_of(texts)
+            counts = value[np.searchsorted(key, words)]
+            sums = [np.append(0, np.cumsum(x)) for x in (counts > 0, np.log10((counts + SMOOTHING) / room))]
+            known, base = (s[first[1:]] - s[first[:-1]] for s in sums)
+            out.append(pa.table({
+                "doc_id": ids, "held_out": held_out, "n_tokens": np.diff(first) + 1,
+                "n_known": known.astype(np.int64) + int(end > 0), "base_score": base + np.log10((end + SMOOTHING) / room),
+                "score": np.add.reduceat(value[np.searchsorted(key, contexts)], begin)}))
         return pa.concat_tables(out)
 
     result = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(scored, SCORES)

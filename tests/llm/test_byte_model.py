@@ -64,6 +64,17 @@ def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, slice_bytes):
         assert got[i].score == pytest.approx(log_probability(text, followers))
 
 
+def test_a_slice_asks_with_one_row_for_each_bucket(spark):
+    texts = [prose(s, 200, 90) for s in range(4)]
+    documents = table(spark, list(enumerate(texts))).select("doc_id", F.lit(False).alias("held_out"), "text").coalesce(1)
+    asked = documents.mapInArrow(byte_model._slices, byte_model.SLICES).mapInArrow(byte_model._counted(3), byte_model.ASKED).toArrow()
+    assert sorted(asked["bucket"].to_pylist()) == [0, 1, 2]
+    total = byte_model._total(asked).to_pydict()
+    data = [bytes(stream(text)) for text in texts]
+    want = collections.Counter(int.from_bytes(d[at:at + byte_model.ORDER + 1]) for d in data for at in range(len(d) - byte_model.ORDER))
+    assert {k: n for k, n in zip(total["key"], total["n"]) if k >= 0} == want
+
+
 def test_odd_tables(spark):
     assert byte_model.score(table(spark, []), F.lit(True)).count() == 0
     rows = byte_model.score(table(spark, [(None, "a"), (1, "a"), (1, "a")]), F.lit(True)).collect()
