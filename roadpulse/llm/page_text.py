@@ -1,14 +1,22 @@
 """The main text of web pages.
 
-Where a page marks its article, the article's own blocks are the text, without
-what its markup names as menu, advert, comment and the like.  An article within
-a form or a wrapper named like a side part counts if no other has text.  Within
-an article, parts whose names only hint at a side part, and a list of links at
-its end, are judged by how much of the text they hold.  Other pages mix their text with what every page of the host repeats.  For these, the tokens of
-all pages of a host form one suffix array, cut off at a fixed depth: suffixes
-that agree to that depth stand side by side, and if they come from distinct
-pages, their tokens are boilerplate.  What no such run covers stays.  Pages whose
-texts differ in no word are one page under several addresses.
+Markup comes first.  Where a page marks its article, the article's own blocks
+are read, without what is named as menu, advert, comment and the like.  An
+article within a form or a wrapper named like a side part counts if no other has
+text.  Within an article, parts whose names only hint at a side part, and a list
+of links at its end, are judged by how much of the text they hold.
+
+What markup does not tell, the other pages of the host do.  The tokens of all its
+pages form suffix arrays, cut off at a fixed depth: suffixes that agree to that
+depth stand side by side, and their tokens are boilerplate if they come from
+enough distinct pages.  Two are enough where no article is marked.  Articles
+quote each other, so there it takes most articles of the host, and a text that
+consists mostly of such runs is a copy and stays whole.  Pages whose texts
+differ in no word are one page under several addresses.
+
+No suffix array of all articles is ever in one place.  A run that most articles
+hold is held by most articles of at least one slice of them.  So each slice is
+sorted by itself and names its frequent runs, and only these are counted in all.
 """
 
 from __future__ import annotations
@@ -24,10 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.shared import small_side, texts_of, written
-from roadpulse.llm.words import Words, row_slices
+from roadpulse.llm.words import Words, mix, row_slices
 
 #: Tokens to which suffixes of two pages must agree to count as boilerplate.
 DEPTH = 8
+#: Articles of a host, at least, that tell what its articles have in common.
+FEWEST_ARTICLES = 3
+#: Bytes of article text whose suffixes are sorted at once.
+SLICE_BYTES = 8 << 20
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2
@@ -201,7 +213,76 @@ def suffixes(pages: DataFrame) -> DataFrame:
                                        pa.array((first - words.first[row]).astype(np.int32)), pa.array(hashes.view(np.int64))],
                                       ["host", "page_key", "text_key", "at", "prefix"])
 
-    return pages.mapInArrow(sort_keys, "host string, page_key long, text_key long, at int, prefix long")
+    return pages.mapInArrow(sort_keys, "host long, page_key long, text_key long, at int, prefix long")
+
+
+def host_runs(texts: pa.Array, hosts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place and hash of the first tokens of every suffix; the hash tells
+    the same run on two hosts apart."""
+    words = Words(texts)
+    first, hashes = words.windows(DEPTH)
+    row = words.doc[first]
+    return row, first - words.first[row], mix(hashes ^ mix(hosts.view(np.uint64))[row]).view(np.int64)
+
+
+def frequent_runs(articles: DataFrame) -> DataFrame:
+    """Runs that three quarters of a host's articles in one slice hold.
+
+    `n` is by how much a run exceeds the most that goes unnamed in its slice;
+    a row without run gives that most.
+    """
+    def sort_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            host_of = batch.column("host").to_numpy()
+            for at, texts in row_slices(batch.column("text"), SLICE_BYTES):
+                hosts, number, articles = np.unique(host_of[at:at + len(texts)], return_inverse=True, return_counts=True)
+                unnamed = (3 * articles + 3) // 4 - 1
+                row, _, runs = host_runs(texts, host_of[at:at + len(texts)])
+                order = np.argsort(runs, kind="stable")  # the rows of a run stay in order
+                row, runs = row[order], runs[order]
+                new_run = np.append(True, runs[1:] != runs[:-1])[:len(runs)]
+                start = np.flatnonzero(new_run)
+                new_row = new_run | np.append(True, row[1:] != row[:-1])[:len(runs)]
+                host = number[row[start]]
+                more = (np.add.reduceat(new_row, start, dtype=np.int64) if len(start) else start) - unnamed[host]
+                named = more > 0
+                yield pa.record_batch([pa.array(np.append(hosts, hosts[host[named]])),
+                                       pa.concat_arrays([pa.nulls(len(hosts), pa.int64()), pa.array(runs[start[named]])]),
+                                       pa.array(np.append(unnamed, more[named]))], ["host", "run", "n"])
+
+    return articles.mapInArrow(sort_slices, "host long, run long, n long")
+
+
+def held(text: str, host: int, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the `runs` a text holds, and where they start."""
+    _, at, own = host_runs(pa.array([text], pa.large_string()), np.array([host], np.int64))
+    hit = np.isin(own, runs.to_numpy())
+    return own[hit], at[hit]
+
+
+def common_runs(articles: DataFrame) -> DataFrame:
+    """`host`, and the `runs` that three quarters of its articles hold.  Copies
+    of an article count once."""
+    copied = written(articles.groupBy("text_key").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                     .filter("n > 1").select("text_key", "first"), "page-copies")
+    single = articles.join(small_side(copied), "text_key", "left").filter("first is null or first = row").select("host", "text")
+    hosts = written(single.groupBy("host").agg(F.count("*").alias("articles")).filter(F.col("articles") >= FEWEST_ARTICLES), "page-hosts")
+    single = single.join(small_side(hosts), "host", "left_semi")
+    named = written(frequent_runs(single), "page-frequent-runs")
+    unnamed = named.filter("run is null").groupBy("host").agg(F.sum("n").alias("unnamed"))
+    likely = written(named.filter("run is not null").groupBy("host", "run").agg(F.sum("n").alias("n"))
+                     .join(unnamed, "host").join(hosts, "host")
+                     .filter("4 * (n + unnamed) >= 3 * articles").groupBy("host").agg(F.collect_list("run").alias("runs")), "page-likely-runs")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts = batch.column("host").to_pylist()
+            own = [np.unique(held(text, host, runs.values)[0]) for host, text, runs in zip(hosts, texts_of(batch, "text"), batch.column("runs"))]
+            yield pa.record_batch([pa.array(np.repeat(np.array(hosts, np.int64), list(map(len, own)))),
+                                   pa.array(np.concatenate([np.zeros(0, np.int64), *own]))], ["host", "run"])
+
+    return (single.join(small_side(likely), "host").mapInArrow(count, "host long, run long").groupBy("host", "run").count()
+            .join(hosts, "host").filter("4 * count >= 3 * articles").groupBy("host").agg(F.collect_list("run").alias("runs")))
 
 
 def unique_runs(text: str, starts: list[int]) -> str:
@@ -217,6 +298,14 @@ def unique_runs(text: str, starts: list[int]) -> str:
     return "\n".join(blocks)
 
 
+def without_common_runs(text: str, host: int, runs: pa.Array) -> str:
+    """An article without what most articles of its host hold, unless that is
+    at least half of it."""
+    starts = held(text, host, runs)[1].tolist()
+    covered = {k for at in starts for k in range(at, at + DEPTH)}
+    return unique_runs(text, starts) if 2 * len(covered) < text.count(" ") + text.count("\n") + 1 else text
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url`, `text` and `n_chars` of every page.
 
@@ -229,20 +318,23 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.xxhash64("url", "html").alias("page_key"), F.col("page_id").cast("long").alias("page_id"),
                          F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    texts = written(parsed(pages), "page-texts")
-    mixed = (texts.filter("not marked and text <> ''")
-             .select("page_key", "text", F.xxhash64(F.regexp_replace(F.lower("text"), OTHER_THAN_WORDS, " ")).alias("text_key"),
-                     F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")).alias("host")))
-    places = written(suffixes(mixed), "page-suffixes")
+    host = F.xxhash64(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
+    texts = written(parsed(pages).withColumn("row", F.monotonically_increasing_id()).withColumn("host", host)
+                    .withColumn("text_key", F.xxhash64("host", F.regexp_replace(F.lower("text"), OTHER_THAN_WORDS, " "))), "page-texts")
+    places = written(suffixes(texts.filter("not marked and text <> ''").select("host", "page_key", "text_key", "text")), "page-suffixes")
     shared = (places.groupBy("host", "prefix").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
               .filter("low < high").select("host", "prefix"))
     covered = written(places.join(shared, ["host", "prefix"]).groupBy("page_key").agg(F.collect_set("at").alias("starts")), "page-repeats")
+    common = written(common_runs(texts.filter("marked and text <> ''")).withColumn("marked", F.lit(True)), "page-common-runs")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [unique_runs(text, starts) if starts else text
-                    for text, starts in zip(texts_of(batch, "text"), batch.column("starts").to_pylist())]
+            kept = [unique_runs(text, starts) if starts else without_common_runs(text, host, runs.values) if runs.is_valid else text
+                    for text, starts, host, runs in zip(
+                        texts_of(batch, "text"), batch.column("starts").to_pylist(), batch.column("host").to_pylist(), batch.column("runs"))]
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(kept, pa.string()),
                                    pa.array(list(map(len, kept)), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return (texts.join(small_side(covered), "page_key", "left").mapInArrow(clean, "page_id long, url string, text string, n_chars long"))
+    return (texts.join(small_side(covered), "page_key", "left").join(small_side(common), ["host", "marked"], "left")
+            .select("page_id", "url", "host", "text", "starts", "runs")
+            .mapInArrow(clean, "page_id long, url string, text string, n_chars long"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from samples import prose
 
 from roadpulse.llm.page_text import main_text
@@ -86,5 +88,42 @@ def test_addresses_of_one_page_do_not_erase_each_other(spark):
     assert got[0].text == f"{body}\nSeen 7 times" and got[1].text == f"{body}\nSeen 12 times"
 
 
+def test_what_most_articles_of_a_host_hold_goes(spark):
+    notice = "Our reporters work for you every day so please support them now"
+    bodies = [prose(k, 40) for k in range(5)]
+    pages = [(f"https://host.example/{k}", f"<article><p>{body}</p><div>{notice}</div></article>") for k, body in enumerate(bodies)]
+    pages += [("https://other.example/", pages[0][1]), ("https://host.example/6", f"<article>{notice}</article>")]
+    got = extracted(spark, pages)
+    assert [got[k].text for k in range(5)] == bodies
+    assert got[5].text == f"{bodies[0]}\n{notice}"  # the only article of its host
+    assert got[6].text == notice  # all that the article says
+
+
+def test_common_runs_are_those_that_three_quarters_of_the_articles_hold(spark):
+    pick = random.Random(7)
+    phrases = [prose(100 + k, 9, prefix=f"p{k}x") for k in range(12)]
+    pages = []
+    for host, n in enumerate((1, 2, 3, 4, 9, 40)):
+        for k in range(n):
+            some = [p for i, p in enumerate(phrases) if pick.random() < 0.45 + i / 20]
+            pages += [(f"https://{host}.example/{k}", [prose(1000 * host + k, 300), *some])] * pick.choice((1, 1, 3))
+    pick.shuffle(pages)
+
+    def text_of(url, blocks):
+        articles = {u: b for u, b in pages if u.split("/")[2] == url.split("/")[2]}.values()
+        common = {p for p in phrases if len(articles) >= 3 and 4 * sum(p in b for b in articles) >= 3 * len(articles)}
+        return "\n".join(b for b in blocks if b not in common)
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")  # many small slices
+    try:
+        got = extracted(spark, [(url, f"<article>{''.join(f'<p>{b}</p>' for b in blocks)}</article>") for url, blocks in pages])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = [text_of(*page) for page in pages]
+    assert [got[k].text for k in range(len(pages))] == want
+    assert want != ["\n".join(blocks) for _, blocks in pages]
+
+
 def test_no_pages_give_no_texts(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).collect() == []
